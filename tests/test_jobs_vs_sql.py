@@ -8,10 +8,17 @@ from __future__ import annotations
 
 import pytest
 
-from heapwatch.plans import export_jobs, feature_jobs, memory_jobs, panel_jobs, sample_jobs
+from heapwatch.plans import (
+    export_jobs,
+    feature_jobs,
+    incremental_jobs,
+    memory_jobs,
+    panel_jobs,
+    sample_jobs,
+)
 from tests.oracle import assert_same, duck
 
-MODULES = (export_jobs, feature_jobs, memory_jobs, panel_jobs, sample_jobs)
+MODULES = (export_jobs, feature_jobs, incremental_jobs, memory_jobs, panel_jobs, sample_jobs)
 
 
 def _pairs():
