@@ -117,6 +117,7 @@ def metrics_report(scored: DataFrame) -> DataFrame:
     sizes = scored.agg(
         F.count(F.lit(1)).alias("test_rows"), F.countDistinct(ENTITY).alias("test_pods")
     )
+    # All three are single-row aggregates.
     wide = auc.crossJoin(weighted).crossJoin(sizes)
     pairs = [
         ("areaUnderROC", "auc"),

@@ -15,9 +15,14 @@ from rows gathered on the driver:
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heapwatch.sources.workspace import shared_root
+
 CLASSES = (0, 1)
 
 
@@ -82,9 +87,23 @@ def _per_score(scored: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def _range_of(score: Column, cuts: Column) -> Column:
-    """Index of the score range holding ``score``: how many cut points are below it."""
-    return F.size(F.filter(cuts, lambda c: c < score))
+def _cut_points(rows: DataFrame, ranges: int) -> list[float]:
+    """At most ``ranges - 1`` distinct finite approximate quantiles of ``score``,
+    ascending. The list is bounded by ``ranges``, not by the data, so it is
+    fetched to the driver and handed back to the plan as constants."""
+    probs = [i / ranges for i in range(1, ranges)]
+    first = rows.agg(F.percentile_approx("score", probs, 10 * ranges).alias("cuts")).first()
+    cuts = (first["cuts"] if first else None) or []
+    return sorted({float(c) for c in cuts if c is not None and math.isfinite(c)})
+
+
+def _with_range(rows: DataFrame, cuts: list[float], output: str) -> DataFrame:
+    """``rows`` with the index of the score range holding ``score``: ranges
+    are ``[cut_(i-1), cut_i)``, the first and last open-ended, NaN last. The
+    index is a binary search in the JVM over the bounded cut list."""
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol=output, handleInvalid="keep")
+    return bucketizer.transform(rows).withColumn(output, F.col(output).cast("int"))
 
 
 def auc_exact(scored: DataFrame, label: str = "label", score: str = "score", ranges: int = 1000):
@@ -95,15 +114,11 @@ def auc_exact(scored: DataFrame, label: str = "label", score: str = "score", ran
     so the running sums run in parallel ranges; the per-range totals (at most
     ``ranges + 1`` rows) give each range its offset.
     """
-    per_score = _per_score(scored, label, score)
-    cuts = per_score.agg(
-        F.percentile_approx("score", [i / ranges for i in range(1, ranges)], 10 * ranges).alias(
-            "cuts"
-        )
-    )
-    ranged = per_score.crossJoin(F.broadcast(cuts)).withColumn(
-        "range", _range_of(F.col("score"), F.col("cuts"))
-    ).drop("cuts")
+    # Read three times below (cut points, range totals, running sums): cut
+    # from the scored rows' plan once, into the shared checkpoint folder.
+    shared_root(scored.sparkSession)
+    per_score = _per_score(scored, label, score).checkpoint(eager=True)
+    ranged = _with_range(per_score, _cut_points(per_score, ranges), "range")
     totals = ranged.groupBy("range").agg(F.sum("neg").alias("range_neg"))
     below = totals.select(
         "range",
@@ -143,21 +158,20 @@ def auc_binned(scored: DataFrame, label: str = "label", score: str = "score", bi
     equal size at approximate score quantiles, each group counts as one point
     of the curve, and the area is the trapezoidal sum from (0, 0) to (1, 1).
 
-    The cut points are at most ``bins - 1`` numbers, so the plan broadcasts a
+    The cut points are at most ``bins - 1`` numbers, so the plan carries a
     bounded list and the curve itself is at most ``bins`` rows.
     """
     y = F.col(label).cast("int")
-    rows = scored.where(F.col(score).isNotNull() & y.isNotNull()).select(
-        F.col(score).cast("double").alias("score"), y.alias("y")
-    )
-    cuts = rows.agg(
-        F.array_distinct(
-            F.percentile_approx("score", [i / bins for i in range(1, bins)], 10 * bins)
-        ).alias("cuts")
+    # Read twice (cut points, then bins): cut from the plan once.
+    shared_root(scored.sparkSession)
+    rows = (
+        scored.where(F.col(score).isNotNull() & y.isNotNull())
+        .select(F.col(score).cast("double").alias("score"), y.alias("y"))
+        .checkpoint(eager=True)
     )
     binned = (
-        rows.crossJoin(F.broadcast(cuts))
-        .groupBy(_range_of(F.col("score"), F.col("cuts")).alias("bin"))
+        _with_range(rows, _cut_points(rows, bins), "bin")
+        .groupBy("bin")
         .agg(
             F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).alias("pos"),
             F.sum(F.when(F.col("y") == 1, 0).otherwise(1)).alias("neg"),

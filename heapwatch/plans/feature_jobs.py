@@ -255,6 +255,7 @@ def persistence_baseline_metrics_job(spark: SparkSession, folder: str) -> DataFr
     scored = _persistence(spark, folder)
     auc = E.auc_exact(scored)
     metrics = E.weighted_metrics(E.confusion_counts(scored))
+    # Both sides are single-row aggregates.
     return auc.crossJoin(metrics).select(
         "auc",
         "accuracy",
