@@ -102,3 +102,55 @@ def growth_trend(memory: DataFrame, min_buckets: int = 3) -> DataFrame:
         )
         .where(F.col("n") >= F.lit(min_buckets))
     )
+
+
+# Export columns naming the workload that owns a pod.
+OWNER_COLUMNS = (
+    "resource_namespace",
+    "metric_top_level_controller_type",
+    "metric_top_level_controller_name",
+)
+
+
+def pod_owners(samples: DataFrame) -> DataFrame:
+    """One owner per pod: namespace, controller type and controller name.
+
+    A pod that reports more than one owner (a name reused across namespaces)
+    keeps the greatest, compared as text with a missing part read as ''.
+    The aggregate combines map-side, so a pod with many rows moves one row
+    per task.
+    """
+    owner = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in OWNER_COLUMNS])
+    return samples.groupBy(F.col("metric_pod").alias(ENTITY)).agg(
+        F.max(owner).alias("_o")
+    ).select(ENTITY, *[F.nullif(F.col(f"_o.{c}"), F.lit("")).alias(c) for c in OWNER_COLUMNS])
+
+
+def owner_rollup(
+    memory: DataFrame, owners: DataFrame, threshold: float = BREACH_THRESHOLD
+) -> DataFrame:
+    """Memory pressure per owning workload: pods, pods that breached, buckets
+    with memory and in breach, the breach share, the peak and the mean rate.
+
+    Buckets are first reduced to one row per pod, then joined to the pods'
+    owners on the pod (both sides are keyed by pod, so the join needs no
+    further shuffle) and summed per owner; a workload with many pods costs
+    one partial row per task.
+    """
+    breach = F.col("memory_rate") >= F.lit(threshold)
+    per_pod = memory.groupBy(ENTITY).agg(
+        F.count(F.lit(1)).alias("_buckets"),
+        F.count(F.when(breach, 1)).alias("_breaches"),
+        F.max("memory_rate").alias("_peak"),
+        F.sum("memory_rate").alias("_rate_sum"),
+    )
+    owned = per_pod.join(owners, ENTITY, "left")
+    return owned.groupBy(*OWNER_COLUMNS).agg(
+        F.count(F.lit(1)).alias("pods"),
+        F.count(F.when(F.col("_breaches") > 0, 1)).alias("breached_pods"),
+        F.sum("_buckets").cast("bigint").alias("memory_buckets"),
+        F.sum("_breaches").cast("bigint").alias("breach_buckets"),
+        (F.sum("_breaches") / F.sum("_buckets")).alias("breach_share"),
+        F.max("_peak").alias("peak_memory_rate"),
+        (F.sum("_rate_sum") / F.sum("_buckets")).alias("mean_memory_rate"),
+    )

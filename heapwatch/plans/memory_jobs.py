@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heapwatch.functions.columns import floor_to_bucket
 from heapwatch.operators import memory as M
-from heapwatch.operators.clean import clean_samples
+from heapwatch.operators.clean import clean_samples, sample_filter
 from heapwatch.plans import sql_views as V
 from heapwatch.plans.panel import filter_breaches, flag_threshold, memory_by_bucket
 from heapwatch.sources.exports import export_path, read_export
@@ -137,3 +137,40 @@ SELECT pod_name, count(*) AS n,
   regr_slope(memory_rate, epoch_us(start_time) / 3600000000.0) AS slope_per_hour
 FROM memory GROUP BY pod_name HAVING count(*) >= 3
 """
+
+
+def controller_memory_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Memory pressure per owning workload (namespace, controller type and
+    name): which deployments and stateful sets run out of memory, on how many
+    pods and how often. Owners come from the usable memory samples."""
+    export = read_export(spark, export_path(folder, MEMORY.table))
+    owners = M.pod_owners(export.where(sample_filter(MEMORY)))
+    return M.owner_rollup(memory_by_bucket(export), owners)
+
+
+CONTROLLER_MEMORY_ROLLUP_SQL = V.with_(V.memory_cte()) + f""", owners AS (
+  SELECT pod_name, nullif(ns, '') AS resource_namespace,
+    nullif(ct, '') AS metric_top_level_controller_type,
+    nullif(cn, '') AS metric_top_level_controller_name
+  FROM (
+    SELECT metric_pod AS pod_name, coalesce(resource_namespace, '') AS ns,
+      coalesce(metric_top_level_controller_type, '') AS ct,
+      coalesce(metric_top_level_controller_name, '') AS cn,
+      row_number() OVER (PARTITION BY metric_pod ORDER BY ns DESC, ct DESC, cn DESC) AS rn
+    FROM mem_export
+    WHERE {V.metric_name()} = 'jvm_memory_used_bytes' AND metric_pod IS NOT NULL
+      AND start_time IS NOT NULL AND sample_value IS NOT NULL AND NOT isnan(sample_value)
+  ) WHERE rn = 1
+), per_pod AS (
+  SELECT pod_name, count(*) AS buckets, count(*) FILTER (WHERE memory_rate >= 0.8) AS breaches,
+    max(memory_rate) AS peak, sum(memory_rate) AS rate_sum
+  FROM memory GROUP BY pod_name
+)
+SELECT resource_namespace, metric_top_level_controller_type, metric_top_level_controller_name,
+  count(*) AS pods, count(*) FILTER (WHERE breaches > 0) AS breached_pods,
+  CAST(sum(buckets) AS BIGINT) AS memory_buckets, CAST(sum(breaches) AS BIGINT) AS breach_buckets,
+  sum(breaches) / sum(buckets) AS breach_share, max(peak) AS peak_memory_rate,
+  sum(rate_sum) / sum(buckets) AS mean_memory_rate
+FROM per_pod LEFT JOIN owners USING (pod_name)
+GROUP BY ALL
+"""

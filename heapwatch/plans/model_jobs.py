@@ -47,6 +47,24 @@ def fit_gbt_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "tree int, weight double, depth int, nodes int")
 
 
+def feature_importance(model: PipelineModel, lags: int = 5) -> list[tuple[int, str, float]]:
+    """``(slot, feature, importance)`` of a fitted pipeline's boosted trees, in
+    slot order; importances are normalised to sum to 1."""
+    weights = model.stages[-1].featureImportances.toArray()
+    return [(i, name, float(weights[i])) for i, name in enumerate(feature_columns(lags))]
+
+
+def gbt_feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the 52 features the five-rows-ahead breach model leans on:
+    lags, deltas, rolling windows or per-request ratios. Fitted on the train
+    pods; one row per feature (at most 52, whatever the data size)."""
+    sided = C.with_side(training_features(spark, folder, "future"))
+    model = C.fit(sided.where(F.col("side") == "train"))
+    return spark.createDataFrame(
+        feature_importance(model), "slot int, feature string, importance double"
+    )
+
+
 def train_and_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics of the current-breach classifier on the held-out pods."""
     return C.train_and_evaluate(training_features(spark, folder, "current")).metrics

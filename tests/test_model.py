@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from heapwatch.ml import classifier as C
 from heapwatch.plans import model_jobs
+from heapwatch.spec import feature_columns
 from tests.conftest import data_root
 
 
@@ -65,3 +66,10 @@ def test_batch_score_latest(spark, small_dir):
     rows = scores.collect()
     assert len(rows) == len({r.pod_name for r in rows})
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
+
+
+def test_feature_importance_covers_every_slot(spark, small_dir):
+    rows = model_jobs.gbt_feature_importance_job(spark, small_dir).orderBy("slot").collect()
+    assert [r.feature for r in rows] == feature_columns()
+    assert all(r.importance >= 0.0 for r in rows)
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
