@@ -1,5 +1,5 @@
 """Aligning metrics on (pod, bucket): collision resolution, component sums,
-the wide pivot, and the reference-style full outer join."""
+the wide pivot, and the full outer join in which repeated keys multiply."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ PIVOT_NAMES = {
 
 
 def sum_memory_components(cleaned: DataFrame) -> DataFrame:
-    """The reference's memory aggregate: after de-duplication, sum ``sample_value``
+    """Memory over raw readings: after de-duplication, sum ``sample_value``
     per (start_time, metric_pod, metric_type). Two distinct readings in one
     bucket both count; NULL keys form their own groups; NaN propagates."""
     return cleaned.groupBy("start_time", "metric_pod", "metric_type").agg(

@@ -1,6 +1,7 @@
 """Jobs over the raw exports: header and metadata removal, bucketing,
 de-duplication, validation with quarantine, volume and duplicate reports,
-and the reference-style memory sum and full outer alignment.
+and the raw-sample memory sum and full outer alignment, in which every distinct
+reading of a bucket counts and repeated keys multiply.
 
 Each job takes a session and a dataset folder holding the four exports.
 """
@@ -221,16 +222,17 @@ POD_NAME_CONFLICTS_SQL = (
 )
 
 
-def _reference_cleaned(spark: SparkSession, folder: str, spec) -> DataFrame:
+def _distinct_readings(spark: SparkSession, folder: str, spec) -> DataFrame:
+    """Distinct cleaned readings of one export, every one of a bucket kept."""
     return clean_export_samples(read_export(spark, export_path(folder, spec.table)), spec.metric)
 
 
 def sum_memory_components_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference's memory sum per bucket, pod and metric path."""
-    return sum_memory_components(_reference_cleaned(spark, folder, MEMORY))
+    """Memory summed over every distinct reading per bucket, pod and metric path."""
+    return sum_memory_components(_distinct_readings(spark, folder, MEMORY))
 
 
-def _reference_clean_sql(spec) -> str:
+def _distinct_readings_sql(spec) -> str:
     cols = {"mem_export": ", metric_area, metric_id", "thread_export": ", metric_connector",
             "request_export": ", metric_connector", "cpu_export": ""}[spec.table]
     return (
@@ -242,28 +244,28 @@ def _reference_clean_sql(spec) -> str:
 
 SUM_MEMORY_COMPONENTS_SQL = f"""
 SELECT start_time, metric_pod, metric_type, sum(sample_value) AS sample_value
-FROM ({_reference_clean_sql(MEMORY)}) GROUP BY ALL
+FROM ({_distinct_readings_sql(MEMORY)}) GROUP BY ALL
 """
 
 
 def align_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Threads, memory, CPU and requests joined full outer on bucket and pod."""
-    threads = metric_to_column(_reference_cleaned(spark, folder, THREADS), THREADS)
+    threads = metric_to_column(_distinct_readings(spark, folder, THREADS), THREADS)
     memory = metric_to_column(sum_memory_components_job(spark, folder), MEMORY)
-    cpu = metric_to_column(_reference_cleaned(spark, folder, CPU), CPU)
-    requests = metric_to_column(_reference_cleaned(spark, folder, REQUESTS), REQUESTS)
+    cpu = metric_to_column(_distinct_readings(spark, folder, CPU), CPU)
+    requests = metric_to_column(_distinct_readings(spark, folder, REQUESTS), REQUESTS)
     return align_full_outer([threads, memory, cpu, requests])
 
 
 ALIGN_METRICS_SQL = f"""
 WITH t AS (SELECT start_time, metric_pod AS pod_name,
-             sample_value AS catalina_threadpool_currentthreadsbusy FROM ({_reference_clean_sql(THREADS)})),
+             sample_value AS catalina_threadpool_currentthreadsbusy FROM ({_distinct_readings_sql(THREADS)})),
 m AS (SELECT start_time, metric_pod AS pod_name, sum(sample_value) AS jvm_memory_used_bytes
-      FROM ({_reference_clean_sql(MEMORY)}) GROUP BY start_time, metric_pod, metric_type),
+      FROM ({_distinct_readings_sql(MEMORY)}) GROUP BY start_time, metric_pod, metric_type),
 c AS (SELECT start_time, metric_pod AS pod_name,
-             sample_value AS process_cpu_seconds_total FROM ({_reference_clean_sql(CPU)})),
+             sample_value AS process_cpu_seconds_total FROM ({_distinct_readings_sql(CPU)})),
 r AS (SELECT start_time, metric_pod AS pod_name,
-             sample_value AS catalina_globalrequestprocessor_requestcount FROM ({_reference_clean_sql(REQUESTS)})),
+             sample_value AS catalina_globalrequestprocessor_requestcount FROM ({_distinct_readings_sql(REQUESTS)})),
 tm AS (SELECT coalesce(t.start_time, m.start_time) AS start_time,
               coalesce(t.pod_name, m.pod_name) AS pod_name,
               catalina_threadpool_currentthreadsbusy, jvm_memory_used_bytes
