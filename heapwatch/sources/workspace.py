@@ -1,8 +1,10 @@
 """Where jobs keep the tables and checkpoints they write.
 
 Everything goes under the shared folder the cluster names in
-``spark.checkpoint.dir``, so that it survives the loss of an executor. A
-local session without that setting gets a fresh temporary folder.
+``spark.checkpoint.dir``, so that it survives the loss of an executor. Only
+a local-mode session without that setting gets a fresh temporary folder; a
+cluster session without it is an error, since a folder on one machine is
+not visible to the executors.
 """
 
 from __future__ import annotations
@@ -17,16 +19,20 @@ _LOCAL_ROOT: dict[int, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set to a temporary one if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder; in local mode, a temporary one
+    if none is set."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        key = id(spark.sparkContext)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        key = id(sc)
         if key not in _LOCAL_ROOT:
             _LOCAL_ROOT[key] = tempfile.mkdtemp(prefix="heapwatch-")
         root = _LOCAL_ROOT[key]
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint writes under the context's folder.
+        sc.setCheckpointDir(root)
     return root
 
 
