@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT: dict[int, str] = {}
 
@@ -37,5 +37,25 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, under the shared root."""
-    return os.path.join(shared_root(spark), "heapwatch", f"{name}-{uuid.uuid4().hex}")
+    """A new folder for one run of a job, under the shared root.
+
+    It is not there yet, so that a writer can create it. The folder around it
+    is new as well, and goes when the application ends.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    around = jvm.org.apache.hadoop.fs.Path(os.path.join(shared_root(spark), "heapwatch", f"{name}-{uuid.uuid4().hex}"))
+    store = around.getFileSystem(conf)
+    store.mkdirs(around)
+    store.deleteOnExit(around)
+    return os.path.join(around.toString(), "data")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new shared folder and read it back.
+
+    What follows no longer depends on how ``df`` was made, so a lost executor
+    costs no more than its own tasks.
+    """
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
