@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heapwatch.llm.copies import find_copies
+from heapwatch.llm.mixture import plan_mix
+from heapwatch.llm.shards import cut_shards
 from heapwatch.llm.substrings import cut_repeats
 
 
@@ -27,3 +30,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "n_removed",
         F.coalesce(F.sha2("kept", 256), F.lower(F.hex("words_sha256"))).alias("kept_sha256"),
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that is half as large again as the
+    corpus, with sources weighing 5, 2 and 1 in turn."""
+    return plan_mix(read(spark, folder, "documents"), weights=[5, 2, 1], share=1.5, most_epochs=2).select(
+        F.col("id").alias("doc_id"),
+        "size",
+        "source_size",
+        "target",
+        F.aggregate("draws", F.lit(0).cast("long"), lambda n, draw: n + draw["words"]).alias("taken"),
+    )
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal size, with equal texts in one shard."""
+    return cut_shards(read(spark, folder, "documents"), 8).select(
+        F.col("id").alias("doc_id"),
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of each document's exact copies stays."""
+    return find_copies(read(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("sha256")).alias("text_sha256")
+    )
