@@ -9,19 +9,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heapwatch.llm.copies import find_copies
+from heapwatch.llm.language import identify_languages, train_on
 from heapwatch.llm.mixture import plan_mix
 from heapwatch.llm.shards import cut_shards
+from heapwatch.llm.similar import link_similar
 from heapwatch.llm.substrings import cut_repeats
+from heapwatch.llm.tokens import read_tokens, write_tokens
+from heapwatch.sources.workspace import run_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """A fixed random fold for each id, to hold some rows out of training."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier ones."""
     return cut_repeats(read(spark, folder, "documents"), window=50).select(
@@ -62,3 +71,31 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_copies(read(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("sha256")).alias("text_sha256")
     )
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their 5-word shingles."""
+    return link_similar(read(spark, folder, "documents"), length=5, percent=75).select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
+    )
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document lies in a corpus of token ids written to flat files.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; by default it is the folder that
+    the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    corpus = run_dir(spark, "tokens")
+    write_tokens(read(spark, folder, "documents"), corpus, tokenizer, end_id=2, by_word=True)
+    return read_tokens(spark, corpus).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that a quarter of them is held out of."""
+    docs = read(spark, folder, "documents")
+    model = train_on(docs.filter(fold("doc_id", 4) != 2))
+    return identify_languages(docs, model).select(
+        F.col("id").alias("doc_id"), (fold("id", 4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
