@@ -15,14 +15,18 @@ So there are two levels:
    together. A boundary between similar texts is crossed by cutting ``CUTS`` times
    with new orders: two texts at the threshold of 0.75 meet in a cut with
    probability 0.75 ** 4 = 0.32, and miss each other in all with less than 1e-9.
-2. Within a region, pivots are texts. All others are measured against them exactly.
-   Those within the threshold are linked. Of the rest, two texts can only be
-   linked if their distances to a pivot differ by no more than the threshold.
-   Regions whose texts are not yet linked together are joined again with new
-   pivots, four times as many in each round, until no pair is left.
+2. Within a region, the pivot is its most central text. All others are measured against
+   it exactly, and linked to it if they are within the threshold. By the triangle
+   inequality, two others can only be linked if their distances to it differ by no more
+   than the threshold. Regions whose texts are then not all connected join again:
+   small ones pair by pair, large ones with new pivots for as long as these find links.
+
+A large region that stays apart holds texts that are somewhat similar, but not enough.
+Two of them that are linked to each other, but to none of the pivots they meet in
+some twenty regions, are not found. To be certain, every pair would have to be measured.
 
 Texts with equal sets are one text throughout, and a group of similar texts is
-compared with a few pivots, not pair by pair.
+compared with few pivots, not pair by pair.
 """
 
 from __future__ import annotations
@@ -41,6 +45,7 @@ from heapwatch.sources.workspace import saved
 
 LEVELS = 4
 CUTS = 60
+SMALL = 8
 ORDERS = 4
 
 
@@ -109,12 +114,12 @@ def _sets(length: int):
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The similarity of each text to its pivot."""
     for batch in batches:
-        pivot, other, a, b = batch.columns
-        a, b = ([np.frombuffer(x.as_buffer(), np.uint64) for x in column] for column in (a, b))
-        common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)]
-        sizes = (pa.array([len(x) for x in column], pa.int64()) for column in (b, a))
-        yield pa.RecordBatch.from_arrays([pivot, other, *sizes, pa.array(common, pa.int64())], ["pivot", "id", "size", "pivot_size", "common"])
+        pivot, other = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(c)] for c in ("pivot_shingles", "shingles"))
+        common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(pivot, other)]
+        union = [len(x) + len(y) - n for x, y, n in zip(pivot, other, common)]
+        yield pa.RecordBatch.from_arrays([*batch.select(["pivot", "id"]).columns, pa.array(common, pa.int64()), pa.array(union, pa.int64())], ["pivot", "id", "common", "union"])
 
 
 def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 5, percent: int = 75) -> DataFrame:
@@ -136,7 +141,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     profile = saved(texts.mapInArrow(_profile(length), f"id {kind}, size long, digest binary, regions array<long>"), "similar-profile").dropDuplicates(["id"])
     classes = saved(profile.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "similar-classes")
     distinct = profile.join(classes.select("first"), F.col("id") == F.col("first"), "left_semi")
-    rows = distinct.select("id", "size", F.explode("regions").alias("region"))
+    rows = distinct.select("id", F.explode("regions").alias("region"))
     shared = saved(rows.groupBy("region").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("region"), "similar-regions")
     members = saved(rows.join(shared, "region"), "similar-members")
     near = texts.join(members.select("id").distinct(), "id").mapInArrow(_sets(length), f"id {kind}, shingles binary")
@@ -150,34 +155,44 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
 
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all texts that are linked within a region."""
+    """Links that connect the texts which are linked within a region."""
     kind = sets.schema["id"].dataType.simpleString()
-    links, pivots = None, 1
-    members = members.select("region", "id", "size", F.lit(None).cast("double").alias("distance"), F.col("id").alias("component"))
+    pivot_sets = sets.toDF("pivot", "pivot_shingles")
+
+    def measure(pairs: DataFrame) -> DataFrame:
+        both = pairs.select("pivot", "id").distinct().join(sets, "id").join(pivot_sets, "pivot")
+        return saved(both.mapInArrow(_measure, f"pivot {kind}, id {kind}, common long, union long"), "similar-measured")
+
+    def linked(measured: DataFrame) -> DataFrame:
+        return measured.filter(100 * F.col("common") >= percent * F.col("union")).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+
+    # The text that meets most others is the most central one, such as the original of
+    # many edited copies. It is also the pivot of most regions with these texts.
+    size = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+    near = members.join(size, "region").groupBy("id").agg(F.sum("n").alias("weight"))
+    members = members.join(near, "id").withColumns({"distance": F.lit(None).cast("double"), "component": F.col("id")})
+    links, turn = None, 0
     while True:
-        # Pivots are drawn in few orders, so that regions with the same texts share them.
-        order = F.xxhash64("id", F.pmod("region", F.lit(ORDERS)))
-        pivot = members.groupBy("region", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part")).agg(F.min(F.struct(order.alias("order"), "id", "size", "distance", "component")).alias("p"))
-        pivot = saved(pivot.select("region", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("id", "size", "distance", "component"))), "similar-pivots")
-        pairs = members.join(pivot, "region").filter("id != pivot_id").withColumn("pivot", F.col("pivot_id"))
-        # By the triangle inequality; a distance that was not measured tells nothing.
-        within = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-        alike = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
-        asked = pairs.filter(within & alike & (F.col("component") != F.col("pivot_component"))).select("pivot", "id").distinct()
-        measured = asked.join(sets.toDF("id", "b"), "id").join(sets.toDF("pivot", "a"), "pivot").select("pivot", "id", "a", "b")
-        measured = saved(measured.mapInArrow(_measure, f"pivot {kind}, id {kind}, size long, pivot_size long, common long"), "similar-measured")
-        union = F.col("size") + F.col("pivot_size") - F.col("common")
-        found = measured.filter(100 * F.col("common") >= percent * union).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-        links = saved(found if links is None else links.unionByName(found), "similar-links")
-        # Pivots are done. Distances to one pivot of each region go on to the next round.
-        one = pivot.groupBy("region").agg(F.min("pivot_id").alias("pivot"))
-        rest = members.drop("distance", "component").join(pivot.select("region", F.col("pivot_id").alias("id")), ["region", "id"], "left_anti")
-        rest = rest.join(one, "region").join(measured.select("pivot", "id", (1 - F.col("common") / union).alias("distance")), ["pivot", "id"], "left")
-        rest = rest.join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        rest = saved(rest.select("region", "id", "size", "distance", "component"), "similar-rest")
-        # Texts that are connected need no more links.
-        apart = saved(rest.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("region"), "similar-apart")
-        if apart.isEmpty():
+        pivot = members.groupBy("region").agg(F.max(F.struct("weight", "id", "distance", "component")).alias("p"))
+        pivot = pivot.select("region", F.col("p.id").alias("pivot"), F.col("p.distance").alias("pivot_distance"), F.col("p.component").alias("pivot_component"))
+        others = saved(members.join(pivot, "region").filter("id != pivot"), "similar-others")
+        # A distance that was not measured excludes nothing.
+        may = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+        measured = measure(others.filter(may & (F.col("component") != F.col("pivot_component"))))
+        found = linked(measured)
+        if links is not None and found.isEmpty():
             return links
-        members = saved(rest.join(apart, "region"), "similar-members")
-        pivots *= 4
+        links = found if links is None else links.unionByName(found)
+        group = components(links).toDF("id", "component")
+        far = measured.select("pivot", "id", (1 - F.col("common") / F.col("union")).alias("distance"))
+        rest = others.select("region", "pivot", "id").join(far, ["pivot", "id"], "left").drop("pivot").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        rest = saved(rest, "similar-rest")
+        apart = rest.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("region", "n")
+        rest = saved(rest.join(apart, "region"), "similar-apart")
+        few = rest.filter(F.col("n") <= SMALL)
+        pairs = few.join(few.select("region", F.col("id").alias("pivot"), F.col("component").alias("other")), "region").filter("pivot < id and component != other")
+        links = links.unionByName(linked(measure(pairs)))
+        turn += 1
+        # New pivots are drawn in few orders, so that regions with the same texts share them.
+        order = F.xxhash64("id", F.pmod("region", F.lit(ORDERS)), F.lit(turn))
+        members = rest.filter(F.col("n") > SMALL).select("region", "id", order.alias("weight"), "distance", "component")
