@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heapwatch.llm.benchmark_leaks import find_leaks
 from heapwatch.llm.copies import find_copies
 from heapwatch.llm.language import identify_languages, train_on
 from heapwatch.llm.mixture import plan_mix
@@ -19,6 +20,9 @@ from heapwatch.llm.shards import cut_shards
 from heapwatch.llm.similar import link_similar
 from heapwatch.llm.substrings import cut_repeats
 from heapwatch.llm.tokens import read_tokens, write_tokens
+from heapwatch.llm.toxicity import score_toxicity
+from heapwatch.llm.toxicity import train_on as train_toxicity
+from heapwatch.llm.web_pages import extract_main_text
 from heapwatch.sources.workspace import run_dir
 
 
@@ -99,3 +103,27 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select(
         F.col("id").alias("doc_id"), (fold("id", 4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score"
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold half of a benchmark text or more, in any order."""
+    return find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"), coverage=0.5).select(
+        F.col("id").alias("doc_id"), "item_id", "coverage", F.aggregate("tiles", F.lit(0).cast("long"), lambda n, t: n + t["length"]).alias("n_words")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read(spark, folder, "pages"), keep=("page_id", "url")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that a fifth of the labels is held
+    out of."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = train_toxicity(docs, labels.filter(fold("doc_id", 5) != 0))
+    return score_toxicity(docs, model).select(
+        F.col("id").alias("doc_id"), (fold("id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -58,10 +58,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         first = last
 
 
-def find_words(text: TextSlice) -> Words:
+def find_words(text: TextSlice, between: np.ndarray = WHITE_SPACE) -> Words:
+    """Runs of bytes that are not ``between`` words (a table of 256 flags)."""
     n = len(text.data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~WHITE_SPACE[text.data]
+    inside[1:-1] = ~between[text.data]
     # Where the next text begins, a word ends even without white space.
     cut = np.zeros(n + 1, bool)
     cut[text.offsets] = True
@@ -106,6 +107,11 @@ class Hasher:
     def words(self, text: TextSlice, words: Words) -> np.ndarray:
         return self._runs(self.codes[text.data], words.start, words.end)
 
+    def stems(self, text: TextSlice, words: Words, length: int) -> np.ndarray:
+        """The hash of each word's first ``length`` bytes; 0 for words that are no longer."""
+        end = np.minimum(words.end, words.start + length)
+        return np.where(words.end > end, self._runs(self.codes[text.data], words.start, end), np.uint64(0))
+
     def windows(self, hashes: np.ndarray, length: int) -> np.ndarray:
         """The hash of the window that starts at each word; windows are not
         held within one text, see ``window_fits``."""
