@@ -19,8 +19,11 @@ task that is run again writes new files, and those of the lost one are in no ind
 
 from __future__ import annotations
 
+import os
+import string
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ from tokenizers import Tokenizer
 
 from heapwatch.llm.shared_files import open_store
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 FILES = "name string, first_id long, bits int, n_documents long, n_tokens long"
 
 
@@ -39,22 +42,31 @@ class WordEncoder:
     """Encodes texts word by word, remembering the words it has met.
 
     For tokenizers that drop white space and never join words, so that a text's
-    tokens are those of its words. Most words of a text are known ones.
+    tokens are those of its words. Most words of a text are known ones, the more so
+    if the tokenizer takes no notice of case.
     """
 
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype) -> None:
         self.tokenizer, self.kind, self.known = tokenizer, kind, {}
+        lower, upper = (tokenizer.encode(" ".join(x), add_special_tokens=False).ids for x in (string.ascii_lowercase, string.ascii_uppercase))
+        self.folds = lower == upper
+        #: Special tokens are looked for before case is dropped.
+        self.special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        split = [text.split() for text in texts]
+        split = [self._fold(text).split() for text in texts]
         new = list(set().union(*split).difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         known = self.known
         known.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(new, found))
         return [b"".join([known[word] for word in words]) for words in split]
 
+    def _fold(self, text: bytes) -> bytes:
+        lower = text.lower() if self.folds else text
+        return text if any(token.lower() in lower for token in self.special) else lower
+
 
 class TextEncoder:
     """Encodes whole texts with any tokenizer."""
@@ -67,6 +79,16 @@ class TextEncoder:
         return [np.array(e.ids, self.kind).tobytes() for e in found]
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str, end_id: int, by_word: bool) -> WordEncoder | TextEncoder:
+    """Kept from task to task by a Python worker, with the words it knows."""
+    # Spark runs a task on each core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary)
+    kind = np.min_scalar_type(max(tokenizer.get_vocab_size() - 1, end_id)).newbyteorder("<")
+    return (WordEncoder if by_word else TextEncoder)(tokenizer, kind)
+
+
 def _chunks(batch: pa.RecordBatch, limit: int = 1 << 20) -> Iterator[tuple[list[int], list[bytes]]]:
     ids, texts, size = [], [], 0
     for i, text in zip(*batch.columns):
@@ -83,9 +105,8 @@ def _chunks(batch: pa.RecordBatch, limit: int = 1 << 20) -> Iterator[tuple[list[
 
 def _write(folder: str, vocabulary: str, end_id: int, by_word: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        kind = np.min_scalar_type(max(tokenizer.get_vocab_size() - 1, end_id)).newbyteorder("<")
-        encoder = (WordEncoder if by_word else TextEncoder)(tokenizer, kind)
+        encoder = _encoder(vocabulary, end_id, by_word)
+        kind = encoder.kind
         end = np.array([end_id], kind).tobytes()
         store, path = open_store(folder)
         name, ids, lengths, tokens = uuid.uuid4().hex, [], [0], None
