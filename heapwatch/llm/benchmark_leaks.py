@@ -139,14 +139,37 @@ def find_leaks(
     are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).filter("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // block_bytes
-    kind, item_kind = (t.schema[0].dataType.simpleString() for t in (rows, items))
-    schema = f"id {kind}, item_id {item_kind}, coverage double, tiles array<struct<word: long, item_word: long, length: long>>"
+    kind = rows.schema[0].dataType.simpleString()
     found = []
+    for items, texts, item_type, item_kind in _blocks(benchmark, item_col, item_text_col, block_bytes):
+        schema = f"id {kind}, item_id {item_kind}, coverage double, tiles array<struct<word: long, item_word: long, length: long>>"
+        found.append(rows.mapInArrow(_scan(items, texts, seed, coverage, item_type), schema))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int) -> Iterator[tuple[list, list[str], pa.DataType, str]]:
+    """The benchmark's ids and texts in blocks of about ``block_bytes``, at least one."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).filter("text is not null")
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        texts = part.column("text").to_pylist() or [""]
-        found.append(rows.mapInArrow(_scan(part.column("item").to_pylist(), texts, seed, coverage, part.schema.field("item").type), schema))
-    return reduce(DataFrame.unionByName, found)
+        yield part.column("item").to_pylist(), part.column("text").to_pylist() or [""], part.schema.field("item").type, items.schema[0].dataType.simpleString()
+
+
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.5, seed: int = 5, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of ``docs`` that ``find_leaks`` would not report, with all their columns."""
+    at = docs.columns.index(text_col)
+    for items, texts, kind, _ in _blocks(benchmark, item_col, item_text_col, block_bytes):
+
+        def run(batches: Iterator[pa.RecordBatch], items: list = items, texts: list[str] = texts, kind: pa.DataType = kind) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                pair = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch.column(at)], ["id", "text"])
+                for leaks in _scan(items, texts, seed, coverage, kind)(iter([pair])):
+                    clean[leaks.column("id").to_numpy()] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

@@ -166,3 +166,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_col: str = "
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(_identify(model), f"id {rows.schema['id'].dataType.simpleString()}, language string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, *, least_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is known with at least ``least_score``.
+
+    Rejects texts without letters, and those whose likeliest language is more likely
+    wrong than right. Rows keep their columns and partitions.
+    """
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair = pa.RecordBatch.from_arrays([batch.column(names.index(id_col)), batch.column(names.index(text_col))], ["id", "text"])
+            found = pa.Table.from_batches(_identify(model)(iter([pair]))) if len(batch) else None
+            if found:
+                yield batch.filter(pa.array([name != UNDETERMINED and s >= least_score for name, s in zip(*(found.column(c).to_pylist() for c in ("language", "score")))]))
+
+    return docs.mapInArrow(run, docs.schema)

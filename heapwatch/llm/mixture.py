@@ -156,12 +156,13 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", leng
 
     Takes the arguments of ``plan_mix`` and returns the columns of ``docs``. Rows of
     one shard lie together in one order, shuffled. The one document of each source
-    that fills its target up keeps only the words taken, and ``length_col``, if
+    that fills its target up keeps only the words taken, joined by one space, and ``length_col``, if
     given, is then set to the new number of characters.
     """
     draws = plan_mix(docs, id_col=id_col, text_col=text_col, **how).dropDuplicates(["id"])
     drawn = draws.select(F.col("id").alias("__id"), F.col("size").alias("__size"), F.explode("draws").alias("__draw"))
-    cut = F.regexp_extract(F.col(text_col), F.concat(F.lit(r"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){"), F.col("__draw.words").cast("string"), F.lit("}")), F.lit(0))
+    words = F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0))
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("__draw.words").cast("int")), " ")
     whole = F.col("__draw.words") == F.col("__size")
     rows = docs.join(drawn, F.col(id_col) == F.col("__id")).repartitionByRange("__draw.shard", "__draw.place").sortWithinPartitions("__draw.shard", "__draw.place")
     rows = rows.withColumn(text_col, F.when(whole, F.col(text_col)).otherwise(cut))
