@@ -170,23 +170,24 @@ def learn_insults(texts: list[str], toxic: np.ndarray, hasher: Hasher, *, surpri
     twice as surprising, as there are more of them, and have different ``endings``, none
     of which makes up half of its counts.
     """
-    seen: dict[int, list[np.ndarray]] = {n: [] for n in (*range(LONGEST_STEM, 3, -1), 0)}
-    for text, label in zip(texts, toxic):
-        data = np.frombuffer(text.encode(), np.uint8)
-        part = TextSlice(0, 1, data, np.array([0, len(data)]))
+    parts, whole, before, label = [], [], [], []
+    for part in text_slices(pa.array(texts, pa.string())):
         words = find_words(part, BETWEEN)
-        whole = hasher.words(part, words)
-        before = np.r_[np.uint64(0), whole[:-1]]
-        for length, rows in seen.items():
-            of = hasher.stems(part, words, length) if length else whole
-            rows.append(np.stack([of, before, whole, np.full(len(of), label, np.uint64)])[:, of != 0])
+        parts.append((part, words))
+        whole.append(hasher.words(part, words))
+        before.append(np.r_[np.uint64(0), whole[-1]][:-1])
+        before[-1][words.first[:-1][np.diff(words.first) > 0]] = 0
+        label.append(np.repeat(toxic[part.first : part.last] == 1, np.diff(words.first)))
+    if not parts:
+        return {}, {}
+    every = [np.concatenate(x) for x in (whole, before, label)]
     found: dict[int, dict[int, int]] = {}
     known = np.empty(0, np.uint64)
     # Long stems first, so that a stem is as long as its words allow; then whole words.
-    for length, rows in seen.items():
-        of, before, whole, label = np.concatenate(rows, axis=1) if rows else np.empty((4, 0), np.uint64)
-        free = ~np.isin(whole, known)
-        of, before, whole, bad = of[free], before[free], whole[free], label[free] == 1
+    for length in (*range(LONGEST_STEM, 3, -1), 0):
+        of = np.concatenate([hasher.stems(*part, length) for part in parts]) if length else every[0]
+        free = (of != 0) & ~np.isin(every[0], known)
+        of, whole, before, bad = of[free], *(x[free] for x in every)
         if not bad.any() or bad.all():
             continue
         least = surprise * (2 if length else 1) / -np.log(bad.mean())
