@@ -191,8 +191,13 @@ def learn_insults(texts: list[str], toxic: np.ndarray, hasher: Hasher, *, surpri
         if not bad.any() or bad.all():
             continue
         least = surprise * (2 if length else 1) / -np.log(bad.mean())
+        hashes, count = _distinct(of[bad], before[bad])
+        hashes, count = hashes[count >= least], count[count >= least]
+        # Only what is left of these millions of words is looked at one by one.
+        near = np.isin(of, hashes)
+        of, whole, before, bad = of[near], whole[near], before[near], bad[near]
         mild = dict(zip(*_distinct(of[~bad], before[~bad])))
-        good = {h for h, n in zip(*_distinct(of[bad], before[bad])) if n >= least and n >= purity * (n + mild.get(h, 0))}
+        good = {h for h, n in zip(hashes, count) if n >= purity * (n + mild.get(h, 0))}
         if length:
             forms = np.unique(np.stack([of[bad], whole[bad]]), axis=1)
             count = dict(zip(*_distinct(whole[bad], before[bad])))
