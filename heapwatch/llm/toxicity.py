@@ -246,7 +246,7 @@ def train(texts: list[str], toxic: list[int], *, steps: int = 300, rate: float =
 
 
 def train_on(
-    docs: DataFrame, labels: DataFrame, *, rows_per_label: int = 3000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+    docs: DataFrame, labels: DataFrame, *, rows_per_label: int = 2000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> ToxicityModel:
     """Fit a model to about ``rows_per_label`` texts with label 1 and as many with 0,
     chosen by a hash of the id. Rows without a text or a label teach nothing."""

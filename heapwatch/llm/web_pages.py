@@ -26,7 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements within a line of text.
+INLINE = frozenset(
+    "a abbr audio b bdi bdo big br button canvas cite code data del dfn em font i img input ins kbd label mark noscript object q s samp script select small "
+    "span strike strong style sub sup svg template textarea time tt u var video wbr".split()
+)
 CONTAINERS = frozenset("article aside body details div figure main section table td".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements without main text, whatever they are called.
