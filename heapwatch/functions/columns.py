@@ -41,6 +41,11 @@ def floor_to_bucket(ts: str | Column = "start_time", seconds: int = BUCKET_SECON
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts).cast("timestamp")) / 86_400).cast("int"))
+
+
 def component_of(spec: MetricSpec, available: list[str] | None = None) -> Column:
     """The text that tells one series of a pod apart from its others.
 

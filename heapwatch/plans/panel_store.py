@@ -96,7 +96,7 @@ class LatestSampleStore:
         # The new rows are cut from their lineage through the shared checkpoint
         # folder, so the partitions they were read from can be overwritten and
         # a lost executor does not recompute them from the old files.
-        merged = merged.repartition(PART).checkpoint(eager=True)
+        merged = merged.hint("rebalance", PART).checkpoint(eager=True)
         self.overwrite_parts(merged, self.latest_path)
         return touched
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heapwatch.functions.columns import component_of, floor_to_bucket
+from heapwatch.functions.columns import component_of, floor_to_bucket, utc_day
 from heapwatch.operators.clean import sample_filter, validation_reason
 from heapwatch.spec import MetricSpec
 
@@ -75,7 +75,7 @@ def batch_samples(batch: DataFrame, spec: MetricSpec) -> DataFrame:
         F.col("start_time").cast("timestamp").alias("sample_time"),
         bucket.alias("bucket"),
         F.col("sample_value").alias("value"),
-        F.to_date(bucket).alias("day"),
+        utc_day(bucket).alias("day"),
     )
 
 
@@ -100,10 +100,11 @@ class SampleTable:
         check_schema(batch, spec)
         batch_id = batch_id or uuid.uuid4().hex
         self._quarantine(batch, spec, batch_id)
-        new = batch_samples(batch, spec).dropDuplicates(list(SAMPLE_KEY))
+        rows = batch_samples(batch, spec)
         # (metric, day) folders the batch touches: four metrics times the days
         # the export spans, a small bounded list.
-        touched = [r["day"] for r in new.select("day").distinct().collect()]
+        touched = [r["day"] for r in rows.select("day").distinct().collect()]
+        new = rows.dropDuplicates(list(SAMPLE_KEY))
         if not touched:
             return
         if self._exists(self.samples_path):
@@ -113,7 +114,8 @@ class SampleTable:
             cond = [new[c].eqNullSafe(stored[c]) for c in SAMPLE_KEY]
             new = new.join(stored, on=cond, how="left_anti")
         (
-            new.repartition("day")
+            # Few files a day, but as many tasks as the day's size asks for.
+            new.hint("rebalance", "day")
             .write.mode("append")
             .partitionBy("metric_name", "day")
             .parquet(self.samples_path)

@@ -64,12 +64,11 @@ def _start(
     df: DataFrame,
     sink: Callable[[DataFrame, int], None],
     checkpoint: str,
-    output_mode: str = "append",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is read by several actions of the merge; keep it
-        # once rather than re-reading the files or re-running the state.
+        # once rather than re-reading the files.
         batch.persist()
         try:
             sink(batch, batch_id)
@@ -77,7 +76,7 @@ def _start(
             batch.unpersist()
 
     return (
-        df.writeStream.outputMode(output_mode)
+        df.writeStream.outputMode("append")
         .foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -94,17 +93,25 @@ def _finish(query: StreamingQuery) -> None:
 # ----------------------------------------------------------------- counts
 
 
-def bucket_counts(samples: DataFrame) -> DataFrame:
-    """Sample rows per table, pod and bucket, repeats included. On a stream
-    this is a stateful aggregate whose updated rows carry full counts."""
-    return samples.groupBy("table_name", ENTITY, TIME).agg(F.count(F.lit(1)).alias("samples"))
+class BucketCounts:
+    """Sample rows per table, pod and bucket, repeats included.
 
+    Each micro-batch leaves its own partial counts in a folder named by its id, and
+    reading adds them up. The stream itself keeps no state, however long it runs, and a
+    replayed batch replaces its own counts.
+    """
 
-def count_store(spark: SparkSession, root: str) -> KeyedStore:
-    """The stored counts under ``root``."""
-    return KeyedStore(
-        spark, os.path.join(root, "counts"), COUNT_SCHEMA, ["table_name", ENTITY, TIME], TIME, ENTITY
-    )
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.path = os.path.join(root, "counts")
+
+    def add(self, samples: DataFrame, batch_id: int) -> None:
+        counts = samples.groupBy("table_name", ENTITY, TIME).agg(F.count(F.lit(1)).alias("samples"))
+        counts.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+
+    def read(self) -> DataFrame:
+        parts = self.spark.read.schema(COUNT_SCHEMA).parquet(self.path)
+        return parts.groupBy("table_name", ENTITY, TIME).agg(F.sum("samples").alias("samples"))
 
 
 def start_bucket_counts(
@@ -114,20 +121,12 @@ def start_bucket_counts(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Count samples of the exports at ``paths`` into ``root/counts``.
-
-    The update output mode hands each micro-batch the keys whose count
-    changed, with their full count from the state store, and the sink
-    replaces those keys, so a replayed batch writes the same counts again.
-    """
+    """Count samples of the exports at ``paths`` into ``root/counts``."""
     streams = read_export_streams(spark, paths, max_files_per_trigger)
-    counts = bucket_counts(samples_of(streams, [BY_TABLE[t] for t in paths]))
-    store = count_store(spark, root)
     return _start(
-        counts,
-        lambda batch, _: store.replace(batch),
+        samples_of(streams, [BY_TABLE[t] for t in paths]),
+        BucketCounts(spark, root).add,
         checkpoint_path(root, "counts"),
-        output_mode="update",
         trigger=trigger,
     )
 
@@ -136,7 +135,7 @@ def streaming_bucket_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sample counts per table, pod and bucket of the four exports read as streams."""
     root = run_dir(spark, "streaming-counts")
     _finish(start_bucket_counts(spark, export_paths(folder), root))
-    return count_store(spark, root).read()
+    return BucketCounts(spark, root).read()
 
 
 # ----------------------------------------------------------------- alerts

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heapwatch.functions.columns import utc_day
 from heapwatch.sources.workspace import shared_root
 
 DAY = "day"
@@ -56,7 +57,7 @@ class KeyedStore:
     def _partitioned(self, df: DataFrame) -> DataFrame:
         return df.select(
             *[F.col(f.name) for f in self.schema.fields],
-            F.to_date(F.col(self.time)).alias(DAY),
+            utc_day(self.time).alias(DAY),
             F.pmod(F.xxhash64(F.col(self.entity)), F.lit(self.parts)).cast("int").alias(PART),
         )
 
@@ -87,7 +88,7 @@ class KeyedStore:
             merged = self._partitioned(combine(old.drop(DAY, PART), new.drop(DAY, PART)))
         # Cut from the files it was read from, so those can be overwritten,
         # and so a lost executor does not recompute from replaced files.
-        merged = merged.repartition(DAY, PART).checkpoint(eager=True)
+        merged = merged.hint("rebalance", DAY, PART).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -130,7 +131,7 @@ class KeyedStore:
 
     def _partitioned_keys(self, keys: DataFrame) -> DataFrame:
         return keys.select(
-            F.to_date(F.col(self.time)).alias(DAY),
+            utc_day(self.time).alias(DAY),
             F.pmod(F.xxhash64(F.col(self.entity)), F.lit(self.parts)).cast("int").alias(PART),
         )
 

@@ -66,7 +66,7 @@ def test_bucket_counts_resume_and_late_rows(spark, odd_dir):
     want = bucket_sample_counts_job(spark, odd_dir).select(
         "table_name", "pod_name", "start_time", "samples"
     )
-    same(S.count_store(spark, root).read(), want)
+    same(S.BucketCounts(spark, root).read(), want)
 
 
 def test_breach_alerts_resume_and_late_rows(spark, odd_dir):
