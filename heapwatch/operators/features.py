@@ -100,7 +100,7 @@ def feature_rows(
     window_cols = {
         **lag_columns(config.lags),
         **rolling_columns(config.lags),
-        **delta_columns(5),
+        **delta_columns(config.lags),
     }
     return base.withColumns(window_cols).withColumns(
         {

@@ -104,6 +104,49 @@ def growth_trend(memory: DataFrame, min_buckets: int = 3) -> DataFrame:
     )
 
 
+# A pod's name is unique only within its cluster and namespace.
+REAL_POD = {"resource_cluster": "cluster", "resource_namespace": "namespace", "metric_pod": ENTITY}
+
+
+def by_real_pod(export: DataFrame) -> DataFrame:
+    """An export whose ``metric_pod`` tells apart pods that share a name.
+
+    It holds cluster, namespace and name as JSON, so every operator that is keyed by pod
+    can be used as it is; :func:`real_pod_columns` takes them apart again. Rows that
+    lack one of the three are left out.
+    """
+    return export.dropna(subset=list(REAL_POD)).withColumn("metric_pod", F.to_json(F.struct(*REAL_POD)))
+
+
+def real_pod_columns(rows: DataFrame) -> DataFrame:
+    """``cluster``, ``namespace`` and ``pod_name`` in place of the combined key."""
+    key = F.from_json(ENTITY, ", ".join(f"{c} string" for c in REAL_POD))
+    others = [c for c in rows.columns if c != ENTITY]
+    return rows.withColumn(ENTITY, key).select(*(F.col(ENTITY)[c].alias(name) for c, name in REAL_POD.items()), *others)
+
+
+def memory_headroom(memory: DataFrame, threshold: float = BREACH_THRESHOLD, recent: int = 6) -> DataFrame:
+    """Per pod: its latest memory rate, the least-squares slope over its ``recent`` latest
+    buckets with memory, and the buckets until ``threshold`` at that slope.
+
+    The slope is NULL for a single bucket, and 0 when smaller than 1e-9. A pod that does
+    not grow has no time to the threshold.
+    """
+    newest = Window.partitionBy(ENTITY).orderBy(F.col(TIME).desc())
+    latest = memory.withColumns({"_rank": F.row_number().over(newest), "_last": F.max(TIME).over(Window.partitionBy(ENTITY))})
+    step = (F.unix_seconds(TIME) - F.unix_seconds("_last")) / F.lit(float(BUCKET_SECONDS))
+    slopes = latest.where(F.col("_rank") <= recent).groupBy(ENTITY).agg(
+        F.max(TIME).alias(TIME), F.max_by("memory_rate", TIME).alias("memory_rate"), F.regr_slope("memory_rate", step).alias("_slope")
+    )
+    slope, rate = F.col("slope_per_bucket"), F.col("memory_rate")
+    ahead = F.when(slope > 0, F.when(rate >= threshold, 0.0).otherwise((threshold - rate) / slope))
+    return (
+        slopes.withColumn("slope_per_bucket", F.when(F.abs("_slope") < 1e-9, 0.0).otherwise(F.col("_slope")))
+        .drop("_slope")
+        .withColumn("buckets_to_threshold", ahead)
+    )
+
+
 # Export columns naming the workload that owns a pod.
 OWNER_COLUMNS = (
     "resource_namespace",

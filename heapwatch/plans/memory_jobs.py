@@ -142,23 +142,24 @@ FROM memory GROUP BY pod_name HAVING count(*) >= 3
 def controller_memory_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Memory pressure per owning workload (namespace, controller type and
     name): which deployments and stateful sets run out of memory, on how many
-    pods and how often. Owners come from the usable memory samples."""
-    export = read_export(spark, export_path(folder, MEMORY.table))
+    pods and how often. Pods of other clusters or namespaces that share a name are pods
+    of their own. Owners come from the usable memory samples."""
+    export = M.by_real_pod(read_export(spark, export_path(folder, MEMORY.table)))
     owners = M.pod_owners(export.where(sample_filter(MEMORY)))
     return M.owner_rollup(memory_by_bucket(export), owners)
 
 
-CONTROLLER_MEMORY_ROLLUP_SQL = V.with_(V.memory_cte()) + f""", owners AS (
+CONTROLLER_MEMORY_ROLLUP_SQL = V.with_(V.real_pod_memory_cte()) + f""", owners AS (
   SELECT pod_name, nullif(ns, '') AS resource_namespace,
     nullif(ct, '') AS metric_top_level_controller_type,
     nullif(cn, '') AS metric_top_level_controller_name
   FROM (
-    SELECT metric_pod AS pod_name, coalesce(resource_namespace, '') AS ns,
+    SELECT {V.REAL_POD_EXPR} AS pod_name, coalesce(resource_namespace, '') AS ns,
       coalesce(metric_top_level_controller_type, '') AS ct,
       coalesce(metric_top_level_controller_name, '') AS cn,
-      row_number() OVER (PARTITION BY metric_pod ORDER BY ns DESC, ct DESC, cn DESC) AS rn
+      row_number() OVER (PARTITION BY {V.REAL_POD_EXPR} ORDER BY ns DESC, ct DESC, cn DESC) AS rn
     FROM mem_export
-    WHERE {V.metric_name()} = 'jvm_memory_used_bytes' AND metric_pod IS NOT NULL
+    WHERE {V.metric_name()} = 'jvm_memory_used_bytes' AND {V.REAL_POD_EXPR} IS NOT NULL
       AND start_time IS NOT NULL AND sample_value IS NOT NULL AND NOT isnan(sample_value)
   ) WHERE rn = 1
 ), per_pod AS (
@@ -174,3 +175,41 @@ SELECT resource_namespace, metric_top_level_controller_type, metric_top_level_co
 FROM per_pod LEFT JOIN owners USING (pod_name)
 GROUP BY ALL
 """
+
+
+def real_pod_memory_breaches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Memory pressure per cluster, namespace and pod: pods that merely share a name are
+    kept apart."""
+    export = M.by_real_pod(read_export(spark, export_path(folder, MEMORY.table)))
+    return M.real_pod_columns(M.pod_breach_summary(memory_by_bucket(export)).drop("breach_share"))
+
+
+REAL_POD_MEMORY_BREACHES_SQL = V.with_(V.real_pod_memory_cte()) + """
+SELECT split_part(pod_name, chr(31), 1) AS cluster, split_part(pod_name, chr(31), 2) AS namespace,
+  split_part(pod_name, chr(31), 3) AS pod_name, count(*) AS memory_buckets,
+  count(*) FILTER (WHERE memory_rate >= 0.8) AS breach_buckets,
+  min(start_time) FILTER (WHERE memory_rate >= 0.8) AS first_breach,
+  max(start_time) FILTER (WHERE memory_rate >= 0.8) AS last_breach,
+  max(memory_rate) AS peak_memory_rate
+FROM memory GROUP BY memory.pod_name
+"""
+
+
+def memory_headroom_eta_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buckets each pod has left before its memory reaches the threshold, at its
+    recent growth."""
+    return M.memory_headroom(memory_of(spark, folder))
+
+
+MEMORY_HEADROOM_ETA_SQL = V.with_(V.memory_cte()) + """, recent AS (
+  SELECT *, max(start_time) OVER (PARTITION BY pod_name) AS newest FROM memory
+  QUALIFY row_number() OVER (PARTITION BY pod_name ORDER BY start_time DESC) <= 6
+), slopes AS (
+  SELECT pod_name, max(start_time) AS start_time, arg_max(memory_rate, start_time) AS memory_rate,
+    CASE WHEN count(*) > 1 THEN regr_slope(memory_rate, (epoch(start_time) - epoch(newest)) / 120.0) END AS slope
+  FROM recent GROUP BY pod_name
+), rounded AS (SELECT * REPLACE (CASE WHEN abs(slope) < 1e-9 THEN 0 ELSE slope END AS slope) FROM slopes)
+SELECT pod_name, start_time, memory_rate, slope AS slope_per_bucket,
+  CASE WHEN slope > 0 THEN CASE WHEN memory_rate >= 0.8 THEN 0 ELSE (0.8 - memory_rate) / slope END END AS buckets_to_threshold
+FROM rounded
+"""

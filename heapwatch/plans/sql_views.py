@@ -75,6 +75,19 @@ def memory_cte() -> str:
     )
 
 
+# Tells apart pods that share a name: cluster, namespace and name, or NULL.
+REAL_POD_EXPR = "(resource_cluster || chr(31) || resource_namespace || chr(31) || metric_pod)"
+
+
+def real_pod_memory_cte() -> str:
+    """``memory`` with ``REAL_POD_EXPR`` as ``pod_name``."""
+    return (
+        memory_cte()
+        .replace("metric_pod AS pod_name", f"{REAL_POD_EXPR} AS pod_name")
+        .replace("metric_pod IS NOT NULL", f"{REAL_POD_EXPR} IS NOT NULL")
+    )
+
+
 def panel_cte() -> str:
     """``wide`` and ``panel``: the 11-column per-pod panel."""
     return (

@@ -38,14 +38,22 @@ def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {m.table: read_export(spark, export_path(folder, m.table)) for m in METRICS}
 
 
+def library_name(column: str) -> str:
+    """The name this library gives a column of a raw export: the monitoring system
+    writes ``metric:pod``, ``resource:cluster`` and ``value``."""
+    return "sample_value" if column == "value" else column.replace(":", "_", 1)
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob of CSV exports with a header row.
 
+    Columns may carry the monitoring system's names or this library's.
     Every column is read as a string; header lines repeated inside
     concatenated files are dropped, then the time and value columns are cast
     to their declared types by name (unparseable text becomes NULL).
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    raw = raw.toDF(*(library_name(c) for c in raw.columns))
     raw = raw.where(F.col("metric_type").isNull() | (F.col("metric_type") != F.lit("metric_type")))
     out = []
     for name in raw.columns:
