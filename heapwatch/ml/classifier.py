@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heapwatch.operators import evaluate as E
+from heapwatch.sources.workspace import shared_root
 from heapwatch.spec import ENTITY, TIME, feature_columns
 
 # Hash buckets of the split: a pod is on the test side when its bucket falls
@@ -141,11 +142,15 @@ def metrics_report(scored: DataFrame) -> DataFrame:
 
 @dataclass
 class Evaluation:
-    """The fitted model, the scored test rows and the metric report."""
+    """The fitted model and the scored test rows."""
 
     model: PipelineModel
     predictions: DataFrame
-    metrics: DataFrame
+
+    def metrics(self) -> DataFrame:
+        """The metric report. The rows are scored once for all of its parts."""
+        shared_root(self.predictions.sparkSession)
+        return metrics_report(self.predictions.checkpoint(eager=True))
 
 
 def train_and_evaluate(features: DataFrame, config: TrainConfig = DEFAULT_TRAIN) -> Evaluation:
@@ -154,7 +159,7 @@ def train_and_evaluate(features: DataFrame, config: TrainConfig = DEFAULT_TRAIN)
     model = fit(sided.where(F.col("side") == "train"), config)
     test = sided.where(F.col("side") == "test")
     predictions = score(model, test, [ENTITY, TIME, F.col("label").cast("int").alias("label")])
-    return Evaluation(model=model, predictions=predictions, metrics=metrics_report(predictions))
+    return Evaluation(model=model, predictions=predictions)
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:

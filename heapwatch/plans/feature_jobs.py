@@ -23,6 +23,7 @@ from heapwatch.operators.features import lag_columns, ratio_columns, rolling_col
 from heapwatch.plans import sql_views as V
 from heapwatch.plans.features import build_features
 from heapwatch.plans.panel_jobs import panel_of
+from heapwatch.sources.workspace import shared_root
 from heapwatch.spec import DEFAULT_CONFIG, ENTITY, LAG_SOURCES, ROLLING_SOURCES, TIME
 
 
@@ -252,7 +253,9 @@ def auc_roc_binned_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def persistence_baseline_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """AUC, accuracy, weighted metrics and class counts of the persistence forecast."""
-    scored = _persistence(spark, folder)
+    # Two results are taken from the scored rows: derive them from the exports once.
+    shared_root(spark)
+    scored = _persistence(spark, folder).checkpoint(eager=True)
     auc = E.auc_exact(scored)
     metrics = E.weighted_metrics(E.confusion_counts(scored))
     # Both sides are single-row aggregates.

@@ -67,12 +67,12 @@ def gbt_feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics of the current-breach classifier on the held-out pods."""
-    return C.train_and_evaluate(training_features(spark, folder, "current")).metrics
+    return C.train_and_evaluate(training_features(spark, folder, "current")).metrics()
 
 
 def train_future_label_job(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics of the five-rows-ahead breach classifier on the held-out pods."""
-    return C.train_and_evaluate(training_features(spark, folder, "future")).metrics
+    return C.train_and_evaluate(training_features(spark, folder, "future")).metrics()
 
 
 def score_test_pods_job(spark: SparkSession, folder: str) -> DataFrame:

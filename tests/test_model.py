@@ -42,7 +42,7 @@ def test_split_covers_training_pods_once(spark, small_dir):
 def test_train_and_evaluate(spark, medium_dir):
     features = model_jobs.training_features(spark, medium_dir, "current")
     ev = C.train_and_evaluate(features)
-    metrics = {r.metric: r for r in ev.metrics.collect()}
+    metrics = {r.metric: r for r in ev.metrics().collect()}
     assert set(metrics) == {"areaUnderROC", "accuracy", "weightedPrecision", "weightedRecall", "f1"}
     for r in metrics.values():
         assert 0.0 <= r.value <= 1.0
