@@ -22,8 +22,11 @@ def components(links: DataFrame) -> DataFrame:
     while before != (now := _print(edges)):
         before = now
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
-        edges = saved(_tie(both, both.filter("component > node")), "links-up")
-        edges = saved(_tie(edges, edges, own=True), "links-down")
+        # Written first, as only then can Spark split the links of one node in the join.
+        above = _tie(saved(_least(both), "least"), both.filter("component > node"))
+        least = _least(above)
+        below = _tie(least, above).unionByName(least.filter("node != component")).distinct()
+        edges = saved(below, "links")
     return edges
 
 
@@ -31,11 +34,12 @@ def _print(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first())
 
 
-def _tie(around: DataFrame, moved: DataFrame, own: bool = False) -> DataFrame:
-    """Tie the neighbours in ``moved`` (and with ``own``, the node) to the smallest
-    node among the node and its neighbours in ``around``."""
-    least = saved(around.groupBy(F.col("node").alias("at")).agg(F.min("component").alias("seen")).select("at", F.least("at", "seen").alias("least")), "least")
-    tied = moved.join(least, F.col("node") == F.col("at")).select(F.col("component").alias("node"), F.col("least").alias("component"))
-    if own:
-        tied = tied.unionByName(least.select(F.col("at").alias("node"), F.col("least").alias("component")))
-    return tied.filter("node != component").distinct()
+def _least(links: DataFrame) -> DataFrame:
+    """The smallest among each node and its neighbours."""
+    return links.groupBy("node").agg(F.min("component").alias("seen")).select("node", F.least("node", "seen").alias("component"))
+
+
+def _tie(least: DataFrame, links: DataFrame) -> DataFrame:
+    """Tie each node's neighbours to the smallest around it."""
+    tied = links.withColumnRenamed("component", "other").join(least, "node")
+    return tied.select(F.col("other").alias("node"), "component").filter("node != component").distinct()

@@ -87,6 +87,8 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], labels: list[str], *, bits: int = 16, width: int = 16, epochs: int = 5, rate: float = 0.5, seed: int = 0) -> LanguageModel:
     """Fit a model to labelled texts. Without any, it knows no language."""
+    if not texts:
+        return LanguageModel([], np.zeros((0, 0), np.float32), np.zeros(0, np.float32), 1.0)
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / width, 1 / width, ((1 << bits) + 1, width)).astype(np.float32)

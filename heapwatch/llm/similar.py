@@ -33,6 +33,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -145,17 +146,17 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     shared = saved(rows.groupBy("region").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("region"), "similar-regions")
     members = saved(rows.join(shared, "region"), "similar-members")
     near = texts.join(members.select("id").distinct(), "id").mapInArrow(_sets(length), f"id {kind}, shingles binary")
-    links = _join_regions(members, saved(near.dropDuplicates(["id"]), "similar-sets"), percent)
+    groups = _join_regions(members, saved(near.dropDuplicates(["id"]), "similar-sets"), percent)
     return (
         profile.drop("regions")
         .join(classes, "digest", "left")
-        .join(components(links).withColumnRenamed("node", "first"), "first", "left")
+        .join(groups.withColumnRenamed("id", "first"), "first", "left")
         .select("id", "size", F.coalesce("component", "first", "id").alias("component"))
     )
 
 
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the texts which are linked within a region."""
+    """The smallest text that each can reach by the links within regions."""
     kind = sets.schema["id"].dataType.simpleString()
     pivot_sets = sets.toDF("pivot", "pivot_shingles")
 
@@ -171,7 +172,13 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     size = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     near = members.join(size, "region").groupBy("id").agg(F.sum("n").alias("weight"))
     members = members.join(near, "id").withColumns({"distance": F.lit(None).cast("double"), "component": F.col("id")})
-    links, turn = None, 0
+    groups, turn = None, 0
+
+    def grouped(*more: DataFrame) -> DataFrame:
+        """The groups so far, joined by more links."""
+        known = [] if groups is None else [groups.toDF("a", "b")]
+        return components(reduce(DataFrame.unionByName, [*known, *more])).toDF("id", "component")
+
     while True:
         pivot = members.groupBy("region").agg(F.max(F.struct("weight", "id", "distance", "component")).alias("p"))
         pivot = pivot.select("region", F.col("p.id").alias("pivot"), F.col("p.distance").alias("pivot_distance"), F.col("p.component").alias("pivot_component"))
@@ -180,18 +187,17 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         may = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
         measured = measure(others.filter(may & (F.col("component") != F.col("pivot_component"))))
         found = linked(measured)
-        if links is not None and found.isEmpty():
-            return links
-        links = found if links is None else links.unionByName(found)
-        group = components(links).toDF("id", "component")
+        if turn and found.isEmpty():
+            return grouped(small)
+        groups = grouped(found, *([small] if turn else []))
         far = measured.select("pivot", "id", (1 - F.col("common") / F.col("union")).alias("distance"))
-        rest = others.select("region", "pivot", "id").join(far, ["pivot", "id"], "left").drop("pivot").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        rest = others.select("region", "pivot", "id").join(far, ["pivot", "id"], "left").drop("pivot").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         rest = saved(rest, "similar-rest")
         apart = rest.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("region", "n")
         rest = saved(rest.join(apart, "region"), "similar-apart")
         few = rest.filter(F.col("n") <= SMALL)
         pairs = few.join(few.select("region", F.col("id").alias("pivot"), F.col("component").alias("other")), "region").filter("pivot < id and component != other")
-        links = links.unionByName(linked(measure(pairs)))
+        small = linked(measure(pairs))
         turn += 1
         # New pivots are drawn in few orders, so that regions with the same texts share them.
         order = F.xxhash64("id", F.pmod("region", F.lit(ORDERS)), F.lit(turn))

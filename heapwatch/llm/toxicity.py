@@ -227,7 +227,7 @@ def train(texts: list[str], toxic: list[int], *, steps: int = 300, rate: float =
     lexicon fits the texts it comes from too well.
     """
     label = np.array(toxic, float)
-    half = np.arange(len(texts)) % 2 == 0
+    half = np.random.default_rng(0).permutation(len(texts)) % 2 == 0
     hasher = Hasher(seed=5, fold_case=True)
     lexicon = Lexicon(*learn_insults([t for t, h in zip(texts, half) if h], label[half], hasher))
     rest = [t for t, h in zip(texts, half) if not h]

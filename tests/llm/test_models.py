@@ -72,13 +72,13 @@ def test_clauses_are_read_by_the_grammar(text, expected):
 def test_insults_and_stems_are_learned_from_labels(spark):
     rng = random.Random(5)
     # Made-up insults: one word, and one stem with many endings.
-    endings = "".join
-    bad = lambda: rng.choice(["blorp", "snarf" + endings(rng.choices("abcdeg", k=3))])
+    def insult() -> str:
+        return rng.choice(["blorp", "snarf" + "".join(rng.choices("abcdeg", k=3))])
 
     def text(toxic: int) -> str:
         found = words(rng, rng.randrange(20, 60), 300).split()
         for _ in range(3 * toxic):
-            found.insert(rng.randrange(len(found)), bad())
+            found.insert(rng.randrange(len(found)), insult())
         return " ".join(found)
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(800)]
