@@ -178,9 +178,10 @@ def learn_insults(texts: list[str], toxic: np.ndarray, hasher: Hasher, *, surpri
         before.append(np.r_[np.uint64(0), whole[-1]][:-1])
         before[-1][words.first[:-1][np.diff(words.first) > 0]] = 0
         label.append(np.repeat(toxic[part.first : part.last] == 1, np.diff(words.first)))
-    if not parts:
+    every = [np.concatenate([np.empty(0, kind), *x]) for x, kind in ((whole, np.uint64), (before, np.uint64), (label, bool))]
+    chance = every[2].mean() if len(every[2]) else 0
+    if not 0 < chance < 1:
         return {}, {}
-    every = [np.concatenate(x) for x in (whole, before, label)]
     found: dict[int, dict[int, int]] = {}
     known = np.empty(0, np.uint64)
     # Long stems first, so that a stem is as long as its words allow; then whole words.
@@ -188,9 +189,7 @@ def learn_insults(texts: list[str], toxic: np.ndarray, hasher: Hasher, *, surpri
         of = np.concatenate([hasher.stems(*part, length) for part in parts]) if length else every[0]
         free = (of != 0) & ~np.isin(every[0], known)
         of, whole, before, bad = of[free], *(x[free] for x in every)
-        if not bad.any() or bad.all():
-            continue
-        least = surprise * (2 if length else 1) / -np.log(bad.mean())
+        least = surprise * (2 if length else 1) / -np.log(chance)
         hashes, count = _distinct(of[bad], before[bad])
         hashes, count = hashes[count >= least], count[count >= least]
         # Only what is left of these millions of words is looked at one by one.
