@@ -146,11 +146,14 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     ).dropDuplicates(["id"])
     first = profile.groupBy("words_sha256").agg(F.min("id").alias("first"))
     halves = profile.join(first.select("first"), F.col("id") == F.col("first"), "left_semi").select("id", F.explode("halves").alias("half"))
-    repeated = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("half")
+    # Written first, here and below, as only then can Spark split a passage that very
+    # many documents share in the join that follows.
+    repeated = saved(halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("half"), "repeats-halves")
     extend = halves.join(repeated, "half").groupBy("id").agg(F.collect_list("half").alias("halves"))
     near = saved(texts.join(extend, "id"), "repeats-texts")
     windows = saved(near.mapInArrow(_windows(window), f"hash long, hash2 long, id {kind}, word int"), "repeats-windows")
     earliest = windows.groupBy("hash", "hash2").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
+    earliest = saved(earliest, "repeats-earliest")
     starts = windows.join(earliest, ["hash", "hash2"]).filter("first < id").groupBy("id").agg(F.collect_list("word").alias("starts"))
     cut = near.select("id", "text").join(starts, "id").mapInArrow(
         _cut(window), f"id {kind}, n_removed long, spans array<struct<start: long, end: long>>, kept string"
