@@ -12,15 +12,13 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (``a``, ``b``) can reach.
 
     Returns ``node`` and ``component``, with one row for each node that differs
-    from its component. Alternates two steps until nothing changes: the
+    from its component. Alternates two steps until only stars are left: the
     neighbours above a node are tied to the smallest node around it, then those
     below. Each is an aggregate and a join, so a node with many links is no
     burden to one task, and long chains halve in every round.
     """
     edges = saved(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).filter("node != component").distinct(), "links")
-    before = None
-    while before != (now := _print(edges)):
-        before = now
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         # Written first, as only then can Spark split the links of one node in the join.
         above = _tie(saved(_least(both), "least"), both.filter("component > node"))
@@ -30,8 +28,10 @@ def components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _print(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Is each node tied to one other, which is tied to none?"""
+    ends = edges.select(F.col("node").alias("at"), F.lit(1).alias("tied")).unionByName(edges.select(F.col("component").alias("at"), F.lit(0).alias("tied")).distinct())
+    return ends.groupBy("at").agg(F.sum("tied").alias("tied"), F.min("tied").alias("least")).filter("tied > 1 or tied = 1 and least = 0").isEmpty()
 
 
 def _least(links: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         measured = measure(others.filter(may & (F.col("component") != F.col("pivot_component"))))
         found = linked(measured)
         if turn and found.isEmpty():
-            return grouped(small)
+            return groups if small.isEmpty() else grouped(small)
         groups = grouped(found, *([small] if turn else []))
         far = measured.select("pivot", "id", (1 - F.col("common") / F.col("union")).alias("distance"))
         rest = others.select("region", "pivot", "id").join(far, ["pivot", "id"], "left").drop("pivot").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
