@@ -24,6 +24,7 @@ import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from tokenizers import Tokenizer
 
 from heapwatch.llm.shared_files import open_store
 
-KNOWN_WORDS = 1_000_000
+#: Some 200 bytes each.
+KNOWN_WORDS = 2_000_000
 FILES = "name string, first_id long, bits int, n_documents long, n_tokens long"
 
 
@@ -60,7 +62,10 @@ class WordEncoder:
         new = list(set().union(*split).difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         known = self.known
-        known.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(new, found))
+        code = {1: "B", 2: "H", 4: "I"}[self.kind.itemsize]
+        for word, encoding in zip(new, found):
+            ids = encoding.ids
+            known[word] = pack(f"<{len(ids)}{code}", *ids)
         return [b"".join([known[word] for word in words]) for words in split]
 
     def _fold(self, text: bytes) -> bytes:
