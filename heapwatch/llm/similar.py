@@ -16,14 +16,16 @@ So there are two levels:
    with new orders: two texts at the threshold of 0.75 meet in a cut with
    probability 0.75 ** 4 = 0.32, and miss each other in all with less than 1e-9.
 2. Within a region, the pivot is its most central text. All others are measured against
-   it exactly, and linked to it if they are within the threshold. By the triangle
-   inequality, two others can only be linked if their distances to it differ by no more
-   than the threshold. Regions whose texts are then not all connected join again:
-   small ones pair by pair, large ones with new pivots for as long as these find links.
+   it exactly, and linked to it if they are within the threshold. Regions whose texts
+   are then not all connected are searched for every other link. By the triangle
+   inequality, two texts can only be linked if their distances to the pivot differ by
+   no more than the threshold.
 
-A large region that stays apart holds texts that are somewhat similar, but not enough.
-Two of them that are linked to each other, but to none of the pivots they meet in
-some twenty regions, are not found. To be certain, every pair would have to be measured.
+A large region that stays apart holds texts that are somewhat similar, such as letters
+on one template. There, every two texts that are not yet connected are compared by short
+bitmaps of their sets, which differ in no more bits than the sets do in shingles. So
+they rule out most pairs and never a link; the others are measured exactly. Large
+regions are compared in blocks, so that none is left to a single task.
 
 Texts with equal sets are one text throughout, and a group of similar texts is
 compared with few pivots, not pair by pair.
@@ -33,7 +35,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ from heapwatch.sources.workspace import saved
 LEVELS = 4
 CUTS = 60
 SMALL = 8
-ORDERS = 4
+BLOCK = 500
 
 
 def shingle_rows(text: TextSlice, hasher: Hasher, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,15 +102,35 @@ def _profile(length: int):
     return run
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each remainder of the hashes, set if an odd number of them have it.
+
+    There are four to eight bits a shingle. Half the length is the exclusive or of both halves.
+    """
+    bits = max(64, 1 << (4 * len(shingles) - 1).bit_length())
+    count = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((count & 1).astype(bool)).tobytes()
+
+
 def _sets(length: int):
+    """The set of each text, its size and its bitmap."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(fold_case=True)
         for batch in batches:
             ids, texts = batch.columns
             for part in text_slices(texts):
                 hashes, first = shingle_rows(part, hasher, length)
-                sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([ids.slice(part.first, len(sets)), pa.array(sets, pa.binary())], ["id", "shingles"])
+                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        ids.slice(part.first, len(sets)),
+                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([_bitmap(s) for s in sets], pa.binary()),
+                    ],
+                    ["id", "shingles", "size", "bitmap"],
+                )
 
     return run
 
@@ -123,6 +144,43 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.select(["pivot", "id"]).columns, pa.array(common, pa.int64()), pa.array(union, pa.int64())], ["pivot", "id", "common", "union"])
 
 
+def _possible_links(percent: int, every: bool):
+    """Pairs within two blocks of a region that are not connected, but may be linked.
+
+    If not ``every`` one, then for each text only the pair with the first such text.
+    """
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        low, high, part, size, distance = (block.column(c).to_numpy() for c in ("low", "high", "part", "size", "distance"))
+        component = block.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        bitmaps = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("bitmap")]
+        length = np.array([len(x) for x in bitmaps])
+        across = low[0] != high[0]
+        taken = np.zeros(len(block), bool)
+        pivots, others = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for n in np.unique(length) if component.any() else ():
+            longer = np.flatnonzero(length >= n)
+            folded = np.stack([np.bitwise_xor.reduce(bitmaps[i].reshape(-1, n), axis=0) for i in longer])
+            for i in np.flatnonzero(length == n):
+                differ = np.bitwise_count(folded ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
+                differ = np.maximum(differ, np.abs(size[longer] - size[i]))
+                may = (100 + percent) * differ <= (100 - percent) * (size[longer] + size[i])
+                may &= np.abs(distance[longer] - distance[i]) <= 1 - percent / 100 + 1e-9
+                may &= (component[longer] != component[i]) & ((length[longer] > n) | (longer > i))
+                if across:
+                    may &= part[longer] != part[i]
+                if not every:
+                    may &= ~taken[longer]
+                    taken[longer[may]] = True
+                others.append(longer[may])
+                pivots.append(np.full(len(others[-1]), i))
+        ids = block.column("id")
+        return pa.table({"pivot": ids.take(np.concatenate(pivots)), "id": ids.take(np.concatenate(others))})
+
+    return run
+
+
 def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 5, percent: int = 75) -> DataFrame:
     """Group texts that are linked by similarity, directly or through others.
 
@@ -145,7 +203,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     rows = distinct.select("id", F.explode("regions").alias("region"))
     shared = saved(rows.groupBy("region").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("region"), "similar-regions")
     members = saved(rows.join(shared, "region"), "similar-members")
-    near = texts.join(members.select("id").distinct(), "id").mapInArrow(_sets(length), f"id {kind}, shingles binary")
+    near = texts.join(members.select("id").distinct(), "id").mapInArrow(_sets(length), f"id {kind}, shingles binary, size long, bitmap binary")
     groups = _join_regions(members, saved(near.dropDuplicates(["id"]), "similar-sets"), percent)
     return (
         profile.drop("regions")
@@ -158,47 +216,46 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The smallest text that each can reach by the links within regions."""
     kind = sets.schema["id"].dataType.simpleString()
-    pivot_sets = sets.toDF("pivot", "pivot_shingles")
+    shingles = sets.select("id", "shingles")
+    pivot_shingles = shingles.toDF("pivot", "pivot_shingles")
 
     def measure(pairs: DataFrame) -> DataFrame:
-        both = pairs.select("pivot", "id").distinct().join(sets, "id").join(pivot_sets, "pivot")
+        both = pairs.select("pivot", "id").distinct().join(shingles, "id").join(pivot_shingles, "pivot")
         return saved(both.mapInArrow(_measure, f"pivot {kind}, id {kind}, common long, union long"), "similar-measured")
 
     def linked(measured: DataFrame) -> DataFrame:
         return measured.filter(100 * F.col("common") >= percent * F.col("union")).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
 
+    def still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """The rows of regions whose texts are not all connected, with their ``component``."""
+        rows = saved(rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "similar-rest")
+        apart = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+        return saved(rows.join(apart.select("region", "n"), "region"), "similar-apart")
+
+    def possible(rows: DataFrame, every: bool) -> DataFrame:
+        """Pairs of large regions; each two blocks of a region meet once."""
+        parts = F.ceil(F.col("n") / BLOCK)
+        rows = rows.join(sets.select("id", "size", "bitmap"), "id").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        rows = rows.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "n")
+        return rows.groupBy("region", "low", "high").applyInArrow(_possible_links(percent, every), f"pivot {kind}, id {kind}")
+
     # The text that meets most others is the most central one, such as the original of
     # many edited copies. It is also the pivot of most regions with these texts.
     size = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     near = members.join(size, "region").groupBy("id").agg(F.sum("n").alias("weight"))
-    members = members.join(near, "id").withColumns({"distance": F.lit(None).cast("double"), "component": F.col("id")})
-    groups, turn = None, 0
-
-    def grouped(*more: DataFrame) -> DataFrame:
-        """The groups so far, joined by more links."""
-        known = [] if groups is None else [groups.toDF("a", "b")]
-        return components(reduce(DataFrame.unionByName, [*known, *more])).toDF("id", "component")
-
-    while True:
-        pivot = members.groupBy("region").agg(F.max(F.struct("weight", "id", "distance", "component")).alias("p"))
-        pivot = pivot.select("region", F.col("p.id").alias("pivot"), F.col("p.distance").alias("pivot_distance"), F.col("p.component").alias("pivot_component"))
-        others = saved(members.join(pivot, "region").filter("id != pivot"), "similar-others")
-        # A distance that was not measured excludes nothing.
-        may = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-        measured = measure(others.filter(may & (F.col("component") != F.col("pivot_component"))))
-        found = linked(measured)
-        if turn and found.isEmpty():
-            return groups if small.isEmpty() else grouped(small)
-        groups = grouped(found, *([small] if turn else []))
-        far = measured.select("pivot", "id", (1 - F.col("common") / F.col("union")).alias("distance"))
-        rest = others.select("region", "pivot", "id").join(far, ["pivot", "id"], "left").drop("pivot").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        rest = saved(rest, "similar-rest")
-        apart = rest.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("region", "n")
-        rest = saved(rest.join(apart, "region"), "similar-apart")
-        few = rest.filter(F.col("n") <= SMALL)
-        pairs = few.join(few.select("region", F.col("id").alias("pivot"), F.col("component").alias("other")), "region").filter("pivot < id and component != other")
-        small = linked(measure(pairs))
-        turn += 1
-        # New pivots are drawn in few orders, so that regions with the same texts share them.
-        order = F.xxhash64("id", F.pmod("region", F.lit(ORDERS)), F.lit(turn))
-        members = rest.filter(F.col("n") > SMALL).select("region", "id", order.alias("weight"), "distance", "component")
+    pivot = members.join(near, "id").groupBy("region").agg(F.max(F.struct("weight", "id")).alias("p")).select("region", F.col("p.id").alias("pivot"))
+    others = saved(members.join(pivot, "region").filter("id != pivot"), "similar-others")
+    measured = measure(others)
+    groups = components(linked(measured)).toDF("id", "component")
+
+    far = measured.select("pivot", "id", (1 - F.col("common") / F.col("union")).alias("distance"))
+    rest = still_apart(others.join(far, ["pivot", "id"]).drop("pivot"), groups)
+    few, many = rest.filter(F.col("n") <= SMALL), rest.filter(F.col("n") > SMALL)
+    pairs = few.join(few.select("region", F.col("id").alias("pivot"), F.col("component").alias("other")), "region").filter("pivot < id and component != other")
+    # One link for each text connects most groups, so that few pairs are left to measure.
+    found = linked(measure(pairs.select("pivot", "id").unionByName(possible(many, every=False))))
+    groups = components(groups.toDF("a", "b").unionByName(found)).toDF("id", "component")
+    many = still_apart(many.select("region", "id", "distance"), groups)
+    found = linked(measure(possible(many, every=True)))
+    return components(groups.toDF("a", "b").unionByName(found)).toDF("id", "component")

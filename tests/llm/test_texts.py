@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from heapwatch.llm import copies
+from heapwatch.llm import copies, similar
 from heapwatch.llm.components import components
 from heapwatch.llm.copies import find_copies
 from heapwatch.llm.similar import link_similar
@@ -87,6 +89,26 @@ def test_a_large_group_of_edited_copies_is_one_component(spark):
     assert tuple(found) == (0, 0)
 
 
+def test_rare_links_between_letters_on_one_template_are_found(spark, monkeypatch):
+    # Made up: every letter fills each gap of the template with one of two words. Three
+    # letters repeat most choices of another one; all others are about 0.6 alike. Without
+    # cuts they share one region, as they would in a family of many thousands.
+    monkeypatch.setattr(similar, "LEVELS", 0)
+    monkeypatch.setattr(similar, "CUTS", 1)
+    rng = np.random.default_rng(3)
+    choices = rng.integers(0, 2, (600, 150))
+    for i in (300, 410, 520):
+        choices[i] = np.where(rng.random(150) < 0.85, choices[i - 250], 1 - choices[i])
+    letters = [(i, " ".join(f"choice{c} a{gap} b{gap} c{gap}" for gap, c in enumerate(chosen))) for i, chosen in enumerate(choices.tolist())]
+    # Each gap filled otherwise changes the two pairs of words around it, the first gap one.
+    pairs, changed = 4 * 150 - 1, np.array([1] + [2] * 149)
+    differ = (choices * changed) @ (1 - choices).T + ((1 - choices) * changed) @ choices.T
+    links = np.argwhere(np.tril(100 * (pairs - differ) >= 75 * (pairs + differ), -1)).tolist()
+    assert links == [[300, 50], [410, 160], [520, 270]]
+    found = link_similar(spark.createDataFrame(letters, "doc_id long, text string"), length=2)
+    assert [[r.id, r.component] for r in found.filter("id != component").orderBy("id").collect()] == links
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500 + i, 500) for i in range(1, 40)] + [(7, 7), (9, 8), (8, 9)]
     rows = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
