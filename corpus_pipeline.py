@@ -38,7 +38,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix the sources by weight, repeating documents at most once."""
-    return mix(docs, weights=[5, 2, 1], share=1.5, most_epochs=2, length_col="n_chars")
+    return mix(docs, weights=[5, 2, 1], share=1.5, most_epochs=2)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@
    allows, and what it can't give is shared out again among the others.
 2. Each source is dealt by a hash of the id to ``BLOCKS`` blocks, in an order that
    is a random permutation. The mix takes whole passes over the source, then
-   blocks until the target is met, and the words still missing from the next
-   block. So every target is met to the word.
+   blocks until the target is met, and from the last block as many documents as come
+   nearest to it. Documents are taken whole, so a target is missed by half a document at most.
 3. A splitting tree shares the blocks out among the output shards. At each
    node the blocks of all sources together are divided between the two halves of
    its shards by a multivariate hypergeometric draw, as if they had been
@@ -86,9 +86,9 @@ def plan_mix(
     Returns one row for each row of ``docs``: ``id``, ``size`` (words, that is runs
     of anything but ASCII white space), ``source_size``, ``target`` (words the mix
     takes from its source) and ``draws``: an array with, for each time it is taken,
-    the ``shard``, the ``place`` to sort by within the shard, and ``words``. That is
-    less than ``size`` for at most one document of each source, whose first words
-    fill the target up.
+    the ``shard``, the ``place`` to sort by within the shard, and ``words``, which is
+    always ``size``: the last document of a source is taken whole or not at all,
+    whichever comes nearer to the target.
 
     A null text has no words, and a document without words is never taken. A null
     source is a source of its own. Rows without an id are left out; rows that repeat
@@ -136,7 +136,8 @@ def plan_mix(
     # Only the last block of each source needs its documents in order.
     order = F.xxhash64(F.lit(seed + 1), "id")
     before = F.sum("size").over(Window.partitionBy("source").orderBy(order, "id").rowsBetween(Window.unboundedPreceding, -1))
-    inside = planned.filter("block = last_block").withColumn("extra", F.greatest(F.lit(0), F.least("size", F.col("last_words") - F.coalesce(before, F.lit(0)))))
+    missing = F.col("last_words") - F.coalesce(before, F.lit(0))
+    inside = planned.filter("block = last_block").withColumn("extra", F.when(2 * missing >= F.col("size"), F.col("size")).otherwise(0))
     outside = planned.filter("block != last_block").withColumn("extra", F.when(F.col("block") < F.col("last_block"), F.col("size")).otherwise(0))
 
     def draw(time: Column) -> Column:
@@ -151,21 +152,13 @@ def plan_mix(
     return inside.unionByName(outside).select("id", "size", "source_size", "target", draws.alias("draws"))
 
 
-def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length_col: str | None = None, **how) -> DataFrame:
+def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """The mixed corpus: a row of ``docs`` for each time it is taken, in shards.
 
     Takes the arguments of ``plan_mix`` and returns the columns of ``docs``. Rows of
-    one shard lie together in one order, shuffled. The one document of each source
-    that fills its target up keeps only the words taken, joined by one space, and ``length_col``, if
-    given, is then set to the new number of characters.
+    one shard lie together in one order, shuffled.
     """
     draws = plan_mix(docs, id_col=id_col, text_col=text_col, **how).dropDuplicates(["id"])
-    drawn = draws.select(F.col("id").alias("__id"), F.col("size").alias("__size"), F.explode("draws").alias("__draw"))
-    words = F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0))
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("__draw.words").cast("int")), " ")
-    whole = F.col("__draw.words") == F.col("__size")
+    drawn = draws.select(F.col("id").alias("__id"), F.explode("draws").alias("__draw"))
     rows = docs.join(drawn, F.col(id_col) == F.col("__id")).repartitionByRange("__draw.shard", "__draw.place").sortWithinPartitions("__draw.shard", "__draw.place")
-    rows = rows.withColumn(text_col, F.when(whole, F.col(text_col)).otherwise(cut))
-    if length_col:
-        rows = rows.withColumn(length_col, F.when(whole, F.col(length_col)).otherwise(F.length(text_col)).cast(docs.schema[length_col].dataType))
     return rows.select(docs.columns)

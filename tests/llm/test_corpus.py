@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heapwatch.llm.mixture import mix, plan_mix, split_blocks, targets
@@ -39,18 +40,26 @@ def test_mix_meets_every_target(docs, texts):
     again = plan_mix(docs.repartition(3), **HOW).collect()
     assert sorted(map(str, rows)) == sorted(map(str, again))
     source = {r.doc_id: r.source for r in docs.collect()}
-    taken, target = Counter(), {}
+    taken, target, longest = Counter(), {}, Counter()
     for r in rows:
         assert r.size == len((texts[r.id] or "").encode().split())
-        assert sum(d.words for d in r.draws) <= 2 * r.size
+        assert len(r.draws) <= 2 and all(d.words == r.size for d in r.draws)
         taken[source[r.id]] += sum(d.words for d in r.draws)
         target[source[r.id]] = r.target
+        longest[source[r.id]] = max(longest[source[r.id]], r.size)
     assert len(rows) == len(texts)
-    assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
+    assert all(abs(taken[s] - target[s]) <= 0.5 + longest[s] / 2 for s in target)
+
+
+def test_mix_comes_as_near_to_a_target_as_whole_documents_can(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('word ', 10) as text", "concat('s', id % 3) as source")
+    rows = plan_mix(docs, weights=[5, 2, 1], share=0.77).groupBy("source_size", "target").agg(F.sum(F.expr("aggregate(draws, 0L, (n, d) -> n + d.words)")).alias("taken")).collect()
+    assert len(rows) == 3
+    assert all(r.taken == 10 * round(r.target / 10) for r in rows)
 
 
 def test_mixed_rows_keep_their_columns(docs):
-    rows = mix(docs, length_col="n_chars", **HOW)
+    rows = mix(docs, **HOW)
     assert rows.columns == docs.columns
     plan = {r.id: r for r in plan_mix(docs, **HOW).collect()}
     found = defaultdict(list)
