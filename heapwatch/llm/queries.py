@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from heapwatch.llm.benchmark_leaks import find_leaks
 from heapwatch.llm.copies import find_copies
 from heapwatch.llm.language import identify_languages, train_on
+from heapwatch.llm.loops import collapse_loops
 from heapwatch.llm.mixture import plan_mix
+from heapwatch.llm.resampling import draw_like
 from heapwatch.llm.shards import cut_shards
 from heapwatch.llm.similar import link_similar
 from heapwatch.llm.substrings import cut_repeats
@@ -127,3 +129,28 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         F.col("id").alias("doc_id"), (fold("id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def target_like_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts."""
+    drawn = draw_like(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=10, least_words=20, buckets=10_000, seed=2024)
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def looping_texts(docs: DataFrame) -> DataFrame:
+    """The stretches of each document that repeat themselves, and what is left with one
+    round of each."""
+    order = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_loops(docs).withColumn("top", order)
+    start, length, period = -F.col("top.col2"), F.col("top.length"), -F.col("top.col3")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
