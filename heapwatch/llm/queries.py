@@ -17,6 +17,7 @@ from heapwatch.llm.copies import find_copies
 from heapwatch.llm.language import identify_languages, train_on
 from heapwatch.llm.loops import collapse_loops
 from heapwatch.llm.mixture import plan_mix
+from heapwatch.llm.packing import encode_pieces, pack_pieces
 from heapwatch.llm.resampling import draw_like
 from heapwatch.llm.shards import cut_shards
 from heapwatch.llm.similar import link_similar
@@ -154,3 +155,16 @@ def looping_texts(docs: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; by default it is the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = encode_pieces(read(spark, folder, "documents"), tokenizer, capacity=2048, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048).select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", F.col("sequence").alias("sequence_id"), "offset"
+    )
