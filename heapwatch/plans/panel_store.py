@@ -1,7 +1,6 @@
 """A stored panel kept up to date as export batches arrive.
 
-The store holds two Parquet tables, both partitioned by a hash bucket of the
-pod name (``part``):
+The store holds three Parquet tables:
 
 ``latest``
     each series' latest sample per pod, component and 2-minute bucket, the
@@ -9,106 +8,93 @@ pod name (``part``):
     idempotent aggregate, so folding a batch into it gives the same table as
     aggregating all rows at once, and folding the same batch twice changes
     nothing.
+``days``
+    how many buckets each pod has on each day, and how many with a CPU
+    reading: a few numbers a day, from which the reach of a change follows.
 ``panel``
-    the 11-column panel, recomputed from ``latest`` for the hash buckets a
-    batch touches. Counter deltas, the backfilled CPU difference and the
-    five-row-ahead target depend on neighbouring rows of the same pod, so a
-    touched pod's whole series is re-derived; pods in other hash buckets are
-    not read or written.
-
-A merge costs in proportion to the hash buckets a batch touches, not to the
-whole store. Each table is rewritten with dynamic partition overwrite, so a
-failed merge leaves untouched buckets as they were, and rerunning it (or a
-replayed micro-batch) converges to the same store.
+    the 11-column panel.
+
+``latest`` and ``panel`` are partitioned by UTC day and a hash bucket of the pod
+name (``part``). A panel row depends on its pod's neighbouring rows: the row before,
+the memory a few rows ahead, and the nearest CPU readings on both sides. So a
+batch changes the days it has rows of, and those whose rows are near enough to
+them, which for most pods are the day before and the day after. Only these days
+are derived again, from their own samples and those of the neighbouring rows they
+look at. Pods that paused are no exception: their days reach as far as the pause.
+
+Each table is rewritten with dynamic partition overwrite, so a failed merge leaves
+other partitions as they were, and rerunning it (or a replayed micro-batch)
+converges to the same store.
 """
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from heapwatch.operators.align import latest_per_component
+from heapwatch.functions.columns import utc_day
+from heapwatch.operators.align import SERIES_KEYS, latest_per_component
 from heapwatch.operators.clean import samples_of
 from heapwatch.plans.panel import derive_panel, raw_panel
 from heapwatch.sources.workspace import shared_root
-from heapwatch.spec import BY_TABLE, DEFAULT_CONFIG, ENTITY, PANEL_COLUMNS, PanelConfig
+from heapwatch.spec import BY_TABLE, CPU, DEFAULT_CONFIG, ENTITY, PANEL_COLUMNS, PANEL_DDL, TIME, PanelConfig
+from heapwatch.streaming.keyed_store import DAY, PART, KeyedStore, hash_part
 
-# Hash buckets of pod names. A merge rewrites whole buckets, so more buckets
-# make small merges cheaper; a cluster would size this to the pod count.
+# Hash buckets of pod names within a day. A merge rewrites whole buckets, so more
+# buckets make small merges cheaper; a cluster would size this to the pod count.
 DEFAULT_PARTS = 64
 
-PART = "part"
+LATEST_DDL = "table_name STRING, pod_name STRING, start_time TIMESTAMP, component STRING, sample_time TIMESTAMP, value DOUBLE"
+DAYS_DDL = f"{ENTITY} STRING, {DAY} DATE, buckets LONG, cpu_buckets LONG, {PART} INT"
 
+Partition = tuple[date, int]
 
-def pod_part(parts: int) -> F.Column:
-    """The hash bucket of a row's pod name."""
-    return F.pmod(F.xxhash64(F.col(ENTITY)), F.lit(parts)).cast("int")
 
+def within(partitions: list[Partition]) -> Column:
+    """True for rows in one of the partitions; prunes the folders of all others."""
+    days = defaultdict(set)
+    for day, part in partitions:
+        days[part].add(day)
+    # Most hash buckets have the same days.
+    parts = defaultdict(list)
+    for part, its in days.items():
+        parts[tuple(sorted(its))].append(part)
+    each = [F.col(DAY).isin(*its) & F.col(PART).isin(*some) for its, some in parts.items()]
+    return reduce(lambda a, b: a | b, each, F.lit(False))
 
-class LatestSampleStore:
-    """Latest samples per series and bucket, stored under ``root/latest`` and
-    partitioned by the hash bucket of the pod name."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: int = DEFAULT_PARTS) -> None:
-        shared_root(spark)
-        self.spark = spark
-        self.root = root
-        self.parts = parts
-        self.latest_path = os.path.join(root, "latest")
-
-    def exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-    def read_parts(self, path: str, parts: list[int]) -> DataFrame | None:
-        """Rows of the touched hash buckets; the filter prunes the other folders."""
-        if not self.exists(path):
-            return None
-        return self.spark.read.parquet(path).where(F.col(PART).isin(parts))
-
-    def overwrite_parts(self, df: DataFrame, path: str) -> None:
-        """Replace the hash buckets present in ``df``, leaving the others."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART)
-            .parquet(path)
-        )
-
-    def fold(self, samples: DataFrame) -> list[int]:
-        """Fold usable samples in long form (``table_name, pod_name,
-        start_time, component, sample_time, value``) into the latest table and
-        return the hash buckets they touched."""
-        batch = latest_per_component(samples).withColumn(PART, pod_part(self.parts))
-        # At most ``parts`` small integers: the hash buckets this batch touches.
-        touched = sorted(r[0] for r in batch.select(PART).distinct().collect())
-        if not touched:
-            return touched
-        old = self.read_parts(self.latest_path, touched)
-        merged = batch
-        if old is not None:
-            merged = latest_per_component(
-                old.drop(PART).unionByName(batch.drop(PART))
-            ).withColumn(PART, pod_part(self.parts))
-        # The new rows are cut from their lineage through the shared checkpoint
-        # folder, so the partitions they were read from can be overwritten and
-        # a lost executor does not recompute them from the old files.
-        merged = merged.hint("rebalance", PART).checkpoint(eager=True)
-        self.overwrite_parts(merged, self.latest_path)
-        return touched
-
-    def latest(self, parts: list[int]) -> DataFrame:
-        """Stored latest samples of the given hash buckets, without ``part``."""
-        df = self.read_parts(self.latest_path, parts)
-        if df is None:
-            raise FileNotFoundError(f"nothing stored under {self.root}")
-        return df.drop(PART)
-
-
-class PanelStore(LatestSampleStore):
+def between(count: str, marked: Column) -> tuple[Column, Column]:
+    """How much of ``count`` a pod has between a day and the nearest marked day before
+    it, and after it. NULL if there is none."""
+    of_pod = Window.partitionBy(ENTITY)
+    end = F.col(f"{count}_so_far")
+    before = F.max(F.when(marked, end)).over(of_pod.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(marked, end - F.col(count))).over(of_pod.orderBy(F.desc(DAY)).rowsBetween(Window.unboundedPreceding, -1))
+    return end - F.col(count) - before, after - end
+
+
+def reached_by(changed: Column, horizon: int) -> Column:
+    """Can a pod's panel rows of a day depend on its samples of a changed day?"""
+    since, until = between("buckets", changed)
+    cpu_since, cpu_until = between("cpu_buckets", changed & (F.col("cpu_buckets") > 0))
+    # A row takes the first CPU difference at or after it, and a difference needs two readings.
+    return changed | (since == 0) | (until < horizon) | (cpu_since == 0) | (cpu_until < 2)
+
+
+def looked_at_by(derived: Column, horizon: int) -> Column:
+    """Do the panel rows of a derived day look at the pod's samples of this day?"""
+    since, until = between("buckets", derived)
+    cpu_since, cpu_until = between("cpu_buckets", derived)
+    return derived | (since < horizon) | (until == 0) | (F.col("cpu_buckets") > 0) & ((cpu_since < 2) | (cpu_until == 0))
+
+
+class PanelStore:
     """A panel stored under ``root/panel`` and merged batch by batch."""
 
     def __init__(
@@ -118,29 +104,57 @@ class PanelStore(LatestSampleStore):
         parts: int = DEFAULT_PARTS,
         config: PanelConfig = DEFAULT_CONFIG,
     ) -> None:
-        super().__init__(spark, root, parts)
+        shared_root(spark)
+        self.spark = spark
         self.config = config
-        self.panel_path = os.path.join(root, "panel")
-
-    def merge_samples(self, samples: DataFrame) -> None:
-        """Fold usable samples into the store and re-derive the panel of every
-        pod in the hash buckets they touch."""
-        touched = self.fold(samples)
+        self.parts = parts
+        self.latest = KeyedStore(spark, os.path.join(root, "latest"), T.StructType.fromDDL(LATEST_DDL), list(SERIES_KEYS), TIME, ENTITY, parts)
+        self.stored = KeyedStore(spark, os.path.join(root, "panel"), T.StructType.fromDDL(PANEL_DDL), [ENTITY, TIME], TIME, ENTITY, parts)
+        self.days_path = os.path.join(root, "days")
+
+    def _update_days(self, touched: list[Partition]) -> DataFrame:
+        """Count the touched partitions anew; all days of the pods in their hash buckets."""
+        has_cpu = F.max((F.col("table_name") == CPU.table).cast("int")).alias("has_cpu")
+        buckets = self.latest.partitions(within(touched)).groupBy(ENTITY, TIME, DAY, PART).agg(has_cpu)
+        fresh = buckets.groupBy(ENTITY, DAY, PART).agg(F.count(F.lit(1)).alias("buckets"), F.sum("has_cpu").alias("cpu_buckets"))
+        days = fresh.select(ENTITY, DAY, "buckets", "cpu_buckets", PART)
+        if self.latest.exists(self.days_path):
+            old = self.spark.read.schema(DAYS_DDL).parquet(self.days_path)
+            days = days.unionByName(old.where(F.col(PART).isin({part for _, part in touched}) & ~within(touched)))
+        # Cut from the files it was read from, which are then overwritten.
+        days = days.hint("rebalance", PART).checkpoint(eager=True)
+        days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.days_path)
+        return days
+
+    def _partitions(self, days: DataFrame, wanted: Column) -> list[Partition]:
+        """The partitions with a wanted day of some pod: as many as there are folders."""
+        so_far = Window.partitionBy(ENTITY).orderBy(DAY)
+        counted = days.withColumns({f"{c}_so_far": F.sum(c).over(so_far) for c in ("buckets", "cpu_buckets")})
+        rows = counted.withColumn("wanted", wanted).where("wanted").select(DAY, PART).distinct().collect()
+        return [(r[DAY], r[PART]) for r in rows]
+
+    def merge_samples(self, samples: DataFrame) -> list[Partition]:
+        """Fold usable samples into the store and derive the panel of every day they
+        reach again. Returns the partitions of the panel that were rewritten."""
+        touched = self.latest.fold(latest_per_component(samples), latest_per_component)
         if not touched:
-            return
-        panel = derive_panel(raw_panel(self.latest(touched)), self.config)
-        self.overwrite_parts(panel.withColumn(PART, pod_part(self.parts)), self.panel_path)
-
-    def merge_exports(self, batch: dict[str, DataFrame]) -> None:
+            return []
+        days = self._update_days(touched)
+        derived = self._partitions(days, reached_by(within(touched), self.config.horizon))
+        sources = self._partitions(days, looked_at_by(within(derived), self.config.horizon))
+        latest = self.latest.partitions(within(sources)).drop(DAY, PART)
+        panel = derive_panel(raw_panel(latest), self.config)
+        part = hash_part(ENTITY, self.parts)
+        self.stored.overwrite(panel.withColumns({DAY: utc_day(TIME), PART: part}).where(within(derived)))
+        return derived
+
+    def merge_exports(self, batch: dict[str, DataFrame]) -> list[Partition]:
         """Fold a batch of raw export rows, keyed by table name, into the store.
 
         A batch may hold any subset of rows of any of the four exports."""
         specs = [BY_TABLE[t] for t in batch]
-        if specs:
-            self.merge_samples(samples_of(batch, specs))
+        return self.merge_samples(samples_of(batch, specs)) if specs else []
 
     def panel(self) -> DataFrame:
-        """The stored panel in the 11 panel columns."""
-        if not self.exists(self.panel_path):
-            raise FileNotFoundError(f"no panel stored under {self.root}")
-        return self.spark.read.parquet(self.panel_path).select(*PANEL_COLUMNS)
+        """The stored panel in the 11 panel columns; empty before the first merge."""
+        return self.stored.read().select(*PANEL_COLUMNS)

@@ -16,8 +16,9 @@ always keeps at least one row and dynamic overwrite replaces it whole.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,11 @@ DAY = "day"
 PART = "part"
 
 
+def hash_part(entity: str, parts: int) -> Column:
+    """The hash bucket of a row's entity."""
+    return F.pmod(F.xxhash64(F.col(entity)), F.lit(parts)).cast("int")
+
+
 class KeyedStore:
     """Rows with unique ``keys`` stored under ``path``.
 
@@ -58,12 +64,13 @@ class KeyedStore:
         return df.select(
             *[F.col(f.name) for f in self.schema.fields],
             utc_day(self.time).alias(DAY),
-            F.pmod(F.xxhash64(F.col(self.entity)), F.lit(self.parts)).cast("int").alias(PART),
+            hash_part(self.entity, self.parts).alias(PART),
         )
 
-    def _exists(self) -> bool:
+    def exists(self, path: str | None = None) -> bool:
+        """Is there a folder at ``path``, or else at the store's own?"""
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        jpath = jvm.org.apache.hadoop.fs.Path(path or self.path)
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
@@ -74,23 +81,31 @@ class KeyedStore:
         )
         return self.spark.read.schema(full).parquet(self.path)
 
-    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def partitions(self, wanted: Column) -> DataFrame:
+        """Stored rows with ``day`` and ``part``, where a condition on these two holds."""
+        return self._stored().where(wanted)
+
+    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[tuple[date, int]]:
         new = self._partitioned(rows)
         # Days and hash buckets the batch touches: a bounded, small list.
-        touched = new.select(DAY, PART).distinct().collect()
+        touched = [(r[DAY], r[PART]) for r in new.select(DAY, PART).distinct().collect()]
         if not touched:
-            return
+            return touched
         merged = new
-        if self._exists():
-            days = sorted({r[DAY] for r in touched})
-            parts = sorted({r[PART] for r in touched})
+        if self.exists():
+            days, parts = (sorted(set(x)) for x in zip(*touched))
             old = self._stored().where(F.col(DAY).isin(days) & F.col(PART).isin(parts))
             merged = self._partitioned(combine(old.drop(DAY, PART), new.drop(DAY, PART)))
         # Cut from the files it was read from, so those can be overwritten,
         # and so a lost executor does not recompute from replaced files.
-        merged = merged.hint("rebalance", DAY, PART).checkpoint(eager=True)
+        self.overwrite(merged.checkpoint(eager=True))
+        return touched
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` (with ``day`` and ``part``) lie in."""
         (
-            merged.write.mode("overwrite")
+            rows.hint("rebalance", DAY, PART)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY, PART)
             .parquet(self.path)
@@ -105,11 +120,13 @@ class KeyedStore:
 
         self._merge(rows, combine)
 
-    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[tuple[date, int]]:
         """Combine ``rows`` with the stored rows by ``reduce``, which must give
         one row per key and be idempotent (``reduce(reduce(x) + y)`` equal to
-        ``reduce(x + y)``, and ``y`` applied twice equal to once)."""
-        self._merge(rows, lambda old, new: reduce(old.unionByName(new)))
+        ``reduce(x + y)``, and ``y`` applied twice equal to once).
+
+        Returns the day and hash bucket of each partition that ``rows`` lie in."""
+        return self._merge(rows, lambda old, new: reduce(old.unionByName(new)))
 
     def _key_match(self, old: DataFrame, new: DataFrame):
         return [old[k].eqNullSafe(new[k]) for k in self.keys]
@@ -119,7 +136,7 @@ class KeyedStore:
         only their partitions. ``keys`` must hold the time and entity columns."""
         part_keys = self._partitioned_keys(keys)
         touched = part_keys.select(DAY, PART).distinct().collect()
-        if not touched or not self._exists():
+        if not touched or not self.exists():
             return self.spark.createDataFrame([], self.schema)
         days = sorted({r[DAY] for r in touched})
         parts = sorted({r[PART] for r in touched})
@@ -132,11 +149,11 @@ class KeyedStore:
     def _partitioned_keys(self, keys: DataFrame) -> DataFrame:
         return keys.select(
             utc_day(self.time).alias(DAY),
-            F.pmod(F.xxhash64(F.col(self.entity)), F.lit(self.parts)).cast("int").alias(PART),
+            hash_part(self.entity, self.parts).alias(PART),
         )
 
     def read(self) -> DataFrame:
         """The stored rows, without the partition columns."""
-        if not self._exists():
+        if not self.exists():
             return self.spark.createDataFrame([], self.schema)
         return self._stored().drop(DAY, PART)

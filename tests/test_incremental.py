@@ -8,6 +8,8 @@ the batch job over the whole tables.
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from heapwatch.plans.panel_store import PanelStore
 from heapwatch.sources.exports import read_exports
 from heapwatch.sources.sample_table import SampleTable, SchemaMismatch
 from heapwatch.sources.workspace import run_dir
-from heapwatch.spec import BY_TABLE, MEMORY
+from heapwatch.spec import BY_TABLE, CPU, MEMORY, METRICS
 from tests.oracle import assert_same, duck
 
 
@@ -69,6 +71,63 @@ def test_panel_merge_leaves_absent_pods(spark, small_dir):
     assert after.count() == before.count()
 
 
+def made_up_exports(spark, days: int, seed: int):
+    """Exports of a few pods over some days, with a handful of buckets a day. Pods pause
+    for days, and some lack CPU readings for long."""
+    rng, rows = random.Random(seed), {spec.table: [] for spec in METRICS}
+    for pod in range(6):
+        total, off = 0.0, set(rng.sample(range(days), rng.choice([0, 2, 5])))
+        no_cpu = set(rng.sample(range(days), rng.choice([0, 3, days - 1, days])))
+        for day in range(days):
+            for bucket in sorted(rng.sample(range(720), rng.choice([1, 2, 7]))) if day not in off else ():
+                at = datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(days=day, minutes=2 * bucket)
+                total += rng.random()
+                for spec in METRICS:
+                    if rng.random() < 0.8 and not (spec is CPU and day in no_cpu):
+                        rows[spec.table].append((f"x/{spec.metric}/gauge", f"pod-{pod}", at, total * 1e9, None, None, None))
+    schema = "metric_type string, metric_pod string, start_time timestamp, sample_value double, metric_area string, metric_id string, metric_connector string"
+    return {table: spark.createDataFrame(found, schema) for table, found in rows.items()}
+
+
+@pytest.mark.parametrize("seed", [1])
+def test_days_merged_in_any_order_equal_the_panel(spark, seed):
+    exports = made_up_exports(spark, 9, seed)
+    store = PanelStore(spark, run_dir(spark, "test-panel-days"), parts=2)
+    order = random.Random(seed).sample(range(9), 9)
+    for day in order + order[3:4]:
+        late = F.pmod(F.xxhash64("start_time", "metric_pod"), F.lit(5)) == 0
+        store.merge_exports({t: df.where((F.dayofmonth("start_time") == day + 1) & ~late) for t, df in exports.items()})
+    store.merge_exports({t: df.where(late) for t, df in exports.items()})
+    got, want = store.panel(), build_panel(exports)
+    assert got.count() == want.count() > 50
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_day_leaves_distant_days_untouched(spark):
+    # Made up: one pod with a reading of each metric every hour.
+    at = F.timestamp_seconds(F.lit(1709251200) + F.col("id") * 3600)
+    empty = {c: F.lit(None).cast("string") for c in ("metric_area", "metric_id", "metric_connector")}
+    hours = spark.range(10 * 24).select(F.lit("pod").alias("metric_pod"), at.alias("start_time"), F.col("id").cast("double").alias("sample_value")).withColumns(empty)
+    exports = {spec.table: hours.withColumn("metric_type", F.lit(f"x/{spec.metric}/gauge")) for spec in METRICS}
+    root = run_dir(spark, "test-panel-distant")
+    store = PanelStore(spark, root, parts=1)
+    store.merge_exports(exports)
+
+    def files() -> dict[str, set[str]]:
+        found = defaultdict(set)
+        for path in store.panel().inputFiles():
+            found[path.split("day=")[1][:10]].add(path)
+        return found
+
+    before = files()
+    changed = {t: df.where(F.dayofmonth("start_time") == 5).withColumn("sample_value", F.col("sample_value") + 1e9) for t, df in exports.items()}
+    store.merge_exports(changed)
+    after = files()
+    assert len(before) == 10 and [day for day in sorted(before) if before[day] != after[day]] == ["2024-03-04", "2024-03-05", "2024-03-06"]
+    want = build_panel({t: exports[t].union(changed[t].select(exports[t].columns)) for t in exports})
+    assert store.panel().exceptAll(want).count() == 0 == want.exceptAll(store.panel()).count()
+
+
 def test_ingest_in_batches_with_repeats(spark, odd_dir):
     exports = read_exports(spark, odd_dir)
     table = SampleTable(spark, run_dir(spark, "test-ingest"))
