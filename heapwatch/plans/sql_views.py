@@ -79,13 +79,19 @@ def memory_cte() -> str:
 REAL_POD_EXPR = "(resource_cluster || chr(31) || resource_namespace || chr(31) || metric_pod)"
 
 
+def by_real_pod(cte: str) -> str:
+    """The same views with ``REAL_POD_EXPR`` as ``pod_name``."""
+    return cte.replace("metric_pod AS pod_name", f"{REAL_POD_EXPR} AS pod_name").replace("metric_pod IS NOT NULL", f"{REAL_POD_EXPR} IS NOT NULL")
+
+
+def real_pod_cte(specs) -> str:
+    """``samples`` and ``latest`` with ``REAL_POD_EXPR`` as ``pod_name``."""
+    return by_real_pod(samples_cte(specs))
+
+
 def real_pod_memory_cte() -> str:
     """``memory`` with ``REAL_POD_EXPR`` as ``pod_name``."""
-    return (
-        memory_cte()
-        .replace("metric_pod AS pod_name", f"{REAL_POD_EXPR} AS pod_name")
-        .replace("metric_pod IS NOT NULL", f"{REAL_POD_EXPR} IS NOT NULL")
-    )
+    return by_real_pod(memory_cte())
 
 
 def panel_cte() -> str:

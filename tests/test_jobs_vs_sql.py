@@ -14,11 +14,12 @@ from heapwatch.plans import (
     incremental_jobs,
     memory_jobs,
     panel_jobs,
+    pod_jobs,
     sample_jobs,
 )
 from tests.oracle import assert_same, duck
 
-MODULES = (export_jobs, feature_jobs, incremental_jobs, memory_jobs, panel_jobs, sample_jobs)
+MODULES = (export_jobs, feature_jobs, incremental_jobs, memory_jobs, panel_jobs, pod_jobs, sample_jobs)
 
 
 def _pairs():
