@@ -8,12 +8,18 @@ differently cannot turn every column into a string.
 
 from __future__ import annotations
 
+import csv
 import os
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from heapwatch.spec import BY_TABLE, METRICS, MetricSpec
+from heapwatch.spec import BY_TABLE, HEADER_MARKER, METRICS, MetricSpec
 
 # Declared types of the export columns that are not strings.
 EXPORT_TYPES = {
@@ -23,6 +29,17 @@ EXPORT_TYPES = {
 }
 
 
+CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # Stands for an empty field, so that it differs from quoted empty text.
+    "nullValue": "\u0001",
+}
+
+
 def export_path(folder: str, table: str) -> str:
     """Location of one export table inside a dataset folder."""
     return os.path.join(folder, f"{table}.parquet")
@@ -44,27 +61,55 @@ def library_name(column: str) -> str:
     return "sample_value" if column == "value" else column.replace(":", "_", 1)
 
 
+def utc_time(text: str) -> Column:
+    """A timestamp written as text; without an offset it means UTC. NULL if unreadable."""
+    bare = F.col(text).rlike(r"^\S+[T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?$")
+    return F.try_to_timestamp(F.when(bare, F.concat(text, F.lit("Z"))).otherwise(F.col(text)))
+
+
+def csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files under ``path`` by their header line, and by whether a record in them spans
+    several lines.
+
+    The files are looked through once, as lines. Few layouts and the file names, which
+    Spark lists itself to read them, are all that comes back.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start").withColumn("place", F.monotonically_increasing_id())
+    # Only a record that goes on in the next line has an odd number of quotes.
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    files = lines.groupBy("file_path").agg(
+        F.min_by("value", F.when(F.col("file_block_start") == 0, F.col("place"))).alias("header"), F.max(quotes % 2 == 1).alias("spans")
+    )
+    found = defaultdict(list)
+    for r in files.collect():
+        # The reader takes its paths as patterns.
+        found[r.header.strip("\ufeff"), r.spans].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(r.file_path)))
+    return found
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob of CSV exports with a header row.
 
-    Columns may carry the monitoring system's names or this library's.
-    Every column is read as a string; header lines repeated inside
-    concatenated files are dropped, then the time and value columns are cast
-    to their declared types by name (unparseable text becomes NULL).
+    Each file's columns go by its own header, so files may differ in their order, and
+    a column that a file lacks is NULL. Names are the monitoring system's or this
+    library's. A quoted field may hold line breaks; files with such fields are each
+    read by one task, all others are split. An empty field is NULL, a quoted one empty text.
+
+    Every column is read as a string; header lines repeated inside concatenated files are
+    dropped, then the time and value columns are cast to their declared types by name
+    (unparseable text becomes NULL). Times without an offset are UTC.
     """
-    raw = spark.read.options(header=True, inferSchema=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
-    raw = raw.toDF(*(library_name(c) for c in raw.columns))
-    raw = raw.where(F.col("metric_type").isNull() | (F.col("metric_type") != F.lit("metric_type")))
-    out = []
-    for name in raw.columns:
-        kind = EXPORT_TYPES.get(name)
-        if kind == "timestamp":
-            out.append(F.try_to_timestamp(F.col(name)).alias(name))
-        elif kind == "double":
-            out.append(F.col(name).try_cast("double").alias(name))
-        else:
-            out.append(F.col(name))
-    return raw.select(*out)
+    parts = []
+    for (header, spans), files in csv_layouts(spark, path).items():
+        names = [library_name(name) for name in next(csv.reader([header]))]
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        parts.append(spark.read.schema(schema).options(multiLine=spans, **CSV_OPTIONS).csv(files))
+    if not parts:
+        raise FileNotFoundError(f"no export with a header line at {path}")
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    raw = raw.where(F.col("metric_type").isNull() | (F.col("metric_type") != HEADER_MARKER))
+    casts = {"timestamp": utc_time, "double": lambda name: F.col(name).try_cast("double")}
+    return raw.withColumns({name: casts[kind](name) for name, kind in EXPORT_TYPES.items() if name in raw.columns})
 
 
 def spec_of(table: str) -> MetricSpec:

@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from heapwatch.operators import memory as M
 from heapwatch.plans.panel import build_panel, memory_by_bucket
@@ -41,6 +42,36 @@ def test_panel_from_raw_csv_equals_the_panel_from_parquet(spark, small_dir):
     assert want.exceptAll(got).count() == 0
 
 
+def test_each_csv_file_goes_by_its_own_header(spark, tmp_path, other_zone):
+    # Made up: the second file has another column order, a repeated header and fewer columns.
+    (tmp_path / "a b.csv").write_text(
+        'metric_type,metric:pod,start_time,value,metric:area\n'
+        'x/m/gauge," two\nlines, ""q"" ",2024-03-04T10:00:00.123456Z,1.5,\n'
+        'x/m/gauge,back\\slash,2024-03-04 10:02:00,2,""\n'
+    )
+    (tmp_path / "[c].csv").write_text("value,start_time,metric_type,metric:pod\n3,2024-03-04T12:04:00+02:00,x/m/gauge,web-0\nvalue,start_time,metric_type,metric:pod\nbad,never,,\n")
+    other_zone()
+    micros = F.unix_micros("start_time") - 1709546400000000
+    rows = read_export_csv(spark, str(tmp_path)).select("metric_pod", micros, "sample_value", "metric_area").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        (" two\nlines, \"q\" ", 123456, 1.5, None),
+        ("back\\slash", 120_000_000, 2.0, ""),
+        ("web-0", 240_000_000, 3.0, None),
+        (None, None, None, None),
+    ]
+
+
+def test_large_csv_files_are_split_unless_a_record_spans_lines(spark, tmp_path):
+    line = "x/m/gauge,pod,2024-03-04T10:00:00Z,1\n"
+    (tmp_path / "a.csv").write_text("metric_type,metric:pod,start_time,value\n" + line * 20_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        rows = read_export_csv(spark, str(tmp_path))
+        assert rows.count() == 20_000 and rows.rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_names_survive_the_csv_round_trip(spark):
     names = [" lead", "trail ", "", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\n", "\\n", "\\\\", "\\e", "tail\\", '"', "é", None]
     time = datetime(2024, 3, 4, 23, 59, 59, 123456)
