@@ -15,7 +15,9 @@ functions run one catch-up over a dataset folder and return the result.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,22 +98,63 @@ def _finish(query: StreamingQuery) -> None:
 class BucketCounts:
     """Sample rows per table, pod and bucket, repeats included.
 
-    Each micro-batch leaves its own partial counts in a folder named by its id, and
-    reading adds them up. The stream itself keeps no state, however long it runs, and a
-    replayed batch replaces its own counts.
+    Each micro-batch leaves its own partial counts, and reading adds them up, so the
+    stream itself keeps no state, however long it runs. Every ``MERGE`` batches are merged
+    into one range of the next level, every ``MERGE`` ranges of that into one of the level
+    above, and so on: after n batches there are at most 2 * ``MERGE`` folders for each of
+    log(n) levels, and a row was rewritten log(n) times.
+
+    A range is merged before the folders of its parts are used again, which is
+    ``MERGE`` ranges later. Until it is whole, its parts count. A replayed batch writes
+    the same counts and merges to the same folders, so it changes nothing.
     """
 
+    MERGE = 16
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.path = os.path.join(root, "counts")
 
     def add(self, samples: DataFrame, batch_id: int) -> None:
-        counts = samples.groupBy("table_name", ENTITY, TIME).agg(F.count(F.lit(1)).alias("samples"))
-        counts.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+        self._write(samples.withColumn("samples", F.lit(1)), 0, batch_id)
+        level, done = 0, batch_id + 1
+        while done % self.MERGE == 0:
+            parts = self._stored([(level, i) for i in range(done - self.MERGE, done)])
+            level, done = level + 1, done // self.MERGE
+            self._write(parts, level, done - 1)
+
+    def _write(self, counts: DataFrame, level: int, number: int) -> None:
+        """Write the sums of ``counts`` as a level's range of that number."""
+        folder = os.path.join(self.path, f"level={level}", f"slot={number % (2 * self.MERGE)}")
+        _added_up(counts).withColumn("range", F.lit(number)).write.mode("overwrite").parquet(folder)
+
+    def _stored(self, ranges: list[tuple[int, int]] | None = None) -> DataFrame:
+        """The rows of whole ranges: of some, or else of all that no larger one holds."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        whole = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "level=*", "slot=*", "_SUCCESS"))
+        folders = [f.getPath().getParent().toString() for f in whole.getFileSystem(conf).globStatus(whole) or ()]
+        schema = T.StructType([*COUNT_SCHEMA, *(T.StructField(c, T.IntegerType()) for c in ("range", "level", "slot"))])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if ranges is None:
+            ranges, held = [], 0
+            for level, number in sorted(map(tuple, rows.select("level", "range").distinct().collect()), key=lambda r: (-r[0], r[1])):
+                # All batches before the end of a range are in ranges of its level or above.
+                if number * self.MERGE**level >= held:
+                    ranges.append((level, number))
+                    held = (number + 1) * self.MERGE**level
+        numbers = defaultdict(list)
+        for level, number in ranges:
+            numbers[level].append(number)
+        return rows.where(reduce(lambda a, b: a | b, ((F.col("level") == level) & F.col("range").isin(its) for level, its in numbers.items()), F.lit(False)))
 
     def read(self) -> DataFrame:
-        parts = self.spark.read.schema(COUNT_SCHEMA).parquet(self.path)
-        return parts.groupBy("table_name", ENTITY, TIME).agg(F.sum("samples").alias("samples"))
+        return _added_up(self._stored())
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("table_name", ENTITY, TIME).agg(F.sum("samples").alias("samples"))
 
 
 def start_bucket_counts(

@@ -9,6 +9,7 @@ late rows are kept and revise what the first run stored.
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -102,3 +103,26 @@ def test_alert_sink_replay_changes_nothing(spark, small_dir):
     first = spark.createDataFrame(first.collect(), first.schema)
     sink.merge(samples)
     same(sink.alerts(), first)
+
+
+def test_counts_of_many_batches_stay_in_few_folders(spark, monkeypatch):
+    monkeypatch.setattr(S.BucketCounts, "MERGE", 2)
+    root = run_dir(spark, "test-compaction")
+    counts = S.BucketCounts(spark, root)
+    times = "timestamp_seconds(1709510400 + 120 * (id % 3)) as start_time"
+    for batch in range(13):
+        # Made up: batch number n has n samples, so every sum tells which batches it holds.
+        samples = spark.range(batch).selectExpr("'t' as table_name", "'p' as pod_name", times)
+        counts.add(samples, batch)
+        if batch in (3, 7, 10):
+            # A batch that was not committed runs again.
+            counts.add(samples, batch)
+        assert counts.read().agg(F.sum("samples")).first()[0] == (sum(range(batch + 1)) or None)
+    folders = [os.path.join(level, slot) for level in glob.glob(f"{counts.path.removeprefix('file:')}/level=*") for slot in os.listdir(level)]
+    assert len(folders) == 4 + 4 + 3 + 1
+    assert counts.read().count() == 3
+    # A merge that was cut off leaves a folder without its mark; its parts count instead.
+    monkeypatch.setattr(S.BucketCounts, "_write", lambda self, rows, level, number, write=S.BucketCounts._write: write(self, rows, level, number) if level == 0 else None)
+    for batch in (13, 14, 15):
+        counts.add(spark.range(batch).selectExpr("'t' as table_name", "'p' as pod_name", times), batch)
+    assert counts.read().agg(F.sum("samples")).first()[0] == sum(range(16))
