@@ -71,12 +71,12 @@ class LanguageModel:
             at, valid = subwords(text, length, bits)
             if not len(at):
                 continue
-            # The last row is zero; it stands for bytes where no subword starts.
-            values = self.table[np.where(valid, at, len(self.table) - 1)]
-            start = np.minimum(text.offsets[:-1], len(at) - 1)
+            # The last row is zero; it stands for bytes where no subword starts, and for the end.
+            values = self.table[np.append(np.where(valid, at, len(self.table) - 1), len(self.table) - 1)]
+            start = np.minimum(text.offsets[:-1], len(at))
             empty = (np.diff(text.offsets) == 0) | (text.offsets[:-1] >= len(at))
             total += np.where(empty[:, None], 0, np.add.reduceat(values, start, axis=0))
-            count += np.where(empty, 0, np.add.reduceat(valid, start, dtype=np.int64))
+            count += np.where(empty, 0, np.add.reduceat(np.append(valid, False), start, dtype=np.int64))
         return softmax((total / np.maximum(count, 1)[:, None] + self.bias) / self.temperature)
 
 

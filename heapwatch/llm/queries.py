@@ -50,13 +50,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that is half as large again as the
-    corpus, with sources weighing 5, 2 and 1 in turn."""
+    corpus, with sources weighing 5, 2 and 1 in turn, and which shards hold it."""
     return plan_mix(read(spark, folder, "documents"), weights=[5, 2, 1], share=1.5, most_epochs=2).select(
         F.col("id").alias("doc_id"),
         "size",
         "source_size",
         "target",
         F.aggregate("draws", F.lit(0).cast("long"), lambda n, draw: n + draw["words"]).alias("taken"),
+        F.transform("draws", lambda draw: draw["shard"]).alias("shards"),
     )
 
 

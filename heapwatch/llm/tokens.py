@@ -1,7 +1,7 @@
 """Write a corpus as token ids in flat binary files, and read it back.
 
-A corpus is a folder with, for each partition of the documents in ascending order
-of their ids, three flat files of little-endian integers without a header:
+A corpus is a folder with, for each partition of the documents, three flat files of
+little-endian integers without a header:
 
 * ``NAME.tokens``: the ids of all its documents' tokens, one after another, in the
   narrowest of 8, 16, 32 bits that the vocabulary fits (unsigned);
@@ -9,8 +9,9 @@ of their ids, three flat files of little-endian integers without a header:
   (unsigned 64-bit);
 * ``NAME.documents``: the documents' own ids (signed 64-bit).
 
-Where a partition begins in the whole corpus follows from the token counts of the
-partitions before it. ``index.parquet`` holds these bases, with one row for each
+Documents are in ascending order of their ids or, for a corpus that is mixed or shuffled
+already, as they lie in the Parquet files they are read from. Where a partition
+begins in the whole corpus follows from the token counts of the partitions before it. ``index.parquet`` holds these bases, with one row for each
 partition. Readers map the files into memory.
 
 A task writes files with names of its own and reports them when they are whole. A
@@ -24,6 +25,7 @@ import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 from struct import pack
 
 import numpy as np
@@ -37,7 +39,8 @@ from heapwatch.llm.shared_files import open_store
 
 #: Some 200 bytes each.
 KNOWN_WORDS = 2_000_000
-FILES = "name string, first_id long, bits int, n_documents long, n_tokens long"
+#: ``file`` and ``block`` tell where the documents were read from, if that decides their order.
+FILES = "name string, file string, block long, first_id long, bits int, n_documents long, n_tokens long"
 
 
 class WordEncoder:
@@ -108,50 +111,86 @@ def _chunks(batch: pa.RecordBatch, limit: int = 1 << 20) -> Iterator[tuple[list[
         yield ids, texts
 
 
+class Partition:
+    """The three files of one partition, which are whole once it is closed."""
+
+    def __init__(self, store: fs.FileSystem, path: str, source: tuple[str, int], kind: np.dtype) -> None:
+        self.store, self.path, self.source, self.kind = store, path, source, kind
+        self.name, self.ids, self.lengths = uuid.uuid4().hex, [], [0]
+        self.tokens = store.open_output_stream(f"{path}/{self.name}.tokens")
+
+    def add(self, ids: list[int], encoded: list[bytes]) -> None:
+        self.ids += ids
+        for tokens in encoded:
+            self.tokens.write(tokens)
+            self.lengths.append(len(tokens) // self.kind.itemsize)
+
+    def close(self) -> dict:
+        """Write what is left, and describe the partition by a row of the index."""
+        self.tokens.close()
+        offsets = np.cumsum(self.lengths, dtype="<u8")
+        for suffix, values in (("offsets", offsets), ("documents", np.array(self.ids, "<i8"))):
+            with self.store.open_output_stream(f"{self.path}/{self.name}.{suffix}") as out:
+                out.write(values.tobytes())
+        return {
+            "name": self.name, "file": self.source[0], "block": self.source[1], "first_id": self.ids[0],
+            "bits": 8 * self.kind.itemsize, "n_documents": len(self.ids), "n_tokens": int(offsets[-1]),
+        }
+
+
+def _by_source(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+    """Ids and texts, cut where the next part of a source file begins."""
+    for batch in batches:
+        start = 0
+        for source, rows in groupby(zip(*(batch.column(c).to_pylist() for c in ("file", "block")))):
+            n = sum(1 for _ in rows)
+            yield source, batch.select(["id", "text"]).slice(start, n)
+            start += n
+
+
 def _write(folder: str, vocabulary: str, end_id: int, by_word: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary, end_id, by_word)
-        kind = encoder.kind
-        end = np.array([end_id], kind).tobytes()
+        end = np.array([end_id], encoder.kind).tobytes()
         store, path = open_store(folder)
-        name, ids, lengths, tokens = uuid.uuid4().hex, [], [0], None
-        for batch in batches:
-            for some, texts in _chunks(batch):
-                tokens = tokens or store.open_output_stream(f"{path}/{name}.tokens")
-                ids += some
-                for encoded in encoder.encode(texts):
-                    tokens.write(encoded + end)
-                    lengths.append(len(encoded + end) // kind.itemsize)
-        if tokens:
-            tokens.close()
-            offsets = np.cumsum(lengths, dtype="<u8")
-            for suffix, values in (("offsets", offsets), ("documents", np.array(ids, "<i8"))):
-                with store.open_output_stream(f"{path}/{name}.{suffix}") as out:
-                    out.write(values.tobytes())
-            row = {"name": name, "first_id": ids[0], "bits": 8 * kind.itemsize, "n_documents": len(ids), "n_tokens": int(offsets[-1])}
-            yield pa.RecordBatch.from_pylist([row], pa.schema([("name", pa.string()), ("first_id", pa.int64()), ("bits", pa.int32()), ("n_documents", pa.int64()), ("n_tokens", pa.int64())]))
+        part, done = None, []
+        for source, rows in _by_source(batches):
+            if part is None or part.source != source:
+                done += [part.close()] if part else []
+                part = Partition(store, path, source, encoder.kind)
+            for ids, texts in _chunks(rows):
+                part.add(ids, [tokens + end for tokens in encoder.encode(texts)])
+        if part:
+            kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64()}
+            yield pa.RecordBatch.from_pylist([*done, part.close()], pa.schema([(name, kinds[kind]) for name, kind in map(str.split, FILES.split(", "))]))
 
     return run
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, *, end_id: int, by_word: bool = False, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, *, end_id: int, by_word: bool = False, as_stored: bool = False, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode all texts and write them to ``folder``, which every worker must reach.
 
     Each document's ids are followed by ``end_id``. ``by_word`` is faster, and right
     for tokenizers that drop white space and never join words.
 
+    Documents are sorted by id. With ``as_stored`` they keep the order in which they lie
+    in the Parquet files that ``docs`` was read from, by file name, and are not shuffled.
+
     A null or empty text is the end id alone. Ids are integers; rows without one are
     left out, and rows that repeat one are all written. Without rows, the index is
     empty. Other columns are ignored.
     """
     store, path = open_store(folder)
     store.create_dir(path)
-    with open(tokenizer_file, encoding="utf-8") as source:
-        vocabulary = source.read()
-    rows = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    files = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(_write(folder, vocabulary, end_id, by_word), FILES)
+    with open(tokenizer_file, encoding="utf-8") as described:
+        vocabulary = described.read()
+    source = (F.col("_metadata.file_name"), F.col("_metadata.file_block_start")) if as_stored else (F.lit(""), F.lit(0))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), source[0].alias("file"), source[1].cast("long").alias("block")).filter("id is not null")
+    if not as_stored:
+        rows = rows.repartitionByRange("id").sortWithinPartitions("id")
+    files = rows.mapInArrow(_write(folder, vocabulary, end_id, by_word), FILES)
     files.write.parquet(f"{folder}/files.parquet")
-    before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("file", "block", "first_id").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each partition.
     files = docs.sparkSession.read.schema(files.schema).parquet(f"{folder}/files.parquet")
     files.withColumns({c: F.coalesce(F.sum(n).over(before), F.lit(0)) for c, n in (("first_token", "n_tokens"), ("first_document", "n_documents"))}).write.parquet(f"{folder}/index.parquet")

@@ -4,14 +4,18 @@ The page is read as a stream of parser events, which are gathered into lines: th
 text of one block (a paragraph, heading, list item or cell) and the tags in it.
 Content has much text for few tags; menus and lists of links have the reverse.
 
-1. Elements that never hold content are passed over: scripts, forms, navigation, and
-   whatever its class, id or role calls an advert, a notice, a sidebar or comments.
+1. Elements that never hold content are passed over: scripts, forms, navigation.
 2. Each remaining line gets its text-to-tag ratio. Ratios are smoothed over the
    neighbouring lines by a Gaussian, so that a short paragraph between long ones
    counts as what is around it.
-3. Lines in one container form a region. If the page marks its article, only the regions
-   in it count. Regions are clustered by a threshold on their mean ratio, weighted by
-   text, and those near the best one are kept whole.
+3. Lines in one container form a region. Regions are clustered by a threshold on their
+   mean ratio, weighted by text, and those near the best one are kept whole.
+
+What a page says about its elements is a hint and no more, as authors use class names
+for many ends. In an element whose class or id calls it an advert, a notice, a sidebar or
+comments, ratios count for a tenth. If the page marks an article, text outside it needs
+twice the mass to be the best region, and whichever side of the mark that one is on,
+regions on the other side count for a fifth.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,32 +42,51 @@ ARTICLE = frozenset(("article", "main"))
 APART = frozenset(
     "aside audio button canvas datalist dialog fieldset footer form iframe map menu nav noscript object script select style svg template textarea title video".split()
 )
-#: Words in a class or an id that mark an element as no part of the main text.
+#: Words in a class or an id that make an element unlikely to be part of the main text.
 LABELS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal "
     "nav navbar navigation newsletter notice notices notification popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+#: What these begin says what the element has, lacks or is filed under.
+ABOUT = re.compile(r"\b(?:has|have|no|with|without|category|tag|tagged|topic|is|not)[-_][\w-]*")
+#: They hold the whole page or its main part, whatever they are called.
+WHOLE = frozenset(("html", "body", "main"))
+LABELLED = 0.1
+NOT_IN_ARTICLE = 0.5
+OTHER_SIDE = 0.2
 SPREAD = 1.5
 NEAR_BEST = 0.3
 
 
+class Element(NamedTuple):
+    name: str = ""
+    apart: bool = False
+    region: int = 0
+    article: bool = False
+    labelled: bool = False
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    within: Element
+
+
 class Lines(HTMLParser):
-    """Gathers the lines of a page with their tags, region and place in an article."""
+    """Gathers the lines of a page with their tags and the element they lie in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements: name, whether apart, region, whether in an article.
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        self.open = [Element()]
         self.regions = self.tags = 0
         self.words: list[str] = []
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[Line] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            _, _, region, article = self.open[-1]
-            self.lines.append((text, self.tags, region, article))
+            self.lines.append(Line(text, self.tags, self.open[-1]))
         if self.words:
             self.words, self.tags = [], 0
 
@@ -77,12 +101,14 @@ class Lines(HTMLParser):
             self.words.append(" ")
         if tag in VOID:
             return
-        _, apart, region, article = self.open[-1]
-        if tag in CONTAINERS and not article:
+        _, apart, region, article, labelled = self.open[-1]
+        label = tag not in WHOLE and self.has_label(attrs)
+        if tag in CONTAINERS and not article or label and not labelled:
             self.regions += 1
             region = self.regions
-        apart = apart or tag in APART or (tag == "header" and not article) or self.labelled(attrs)
-        self.open.append((tag, apart, region, article or tag in ARTICLE))
+        # Within a line there is nothing to weigh.
+        apart = apart or tag in APART or (tag == "header" and not article) or self.has_role(attrs) or (label and tag in INLINE)
+        self.open.append(Element(tag, apart, region, article or tag in ARTICLE, labelled or label))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -98,25 +124,24 @@ class Lines(HTMLParser):
     def leave(self, tag: str, within: frozenset | tuple) -> None:
         """Close the innermost ``tag``, unless it lies outside an element of ``within``."""
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].name == tag:
                 del self.open[i:]
                 return
-            if self.open[i][0] in within:
+            if self.open[i].name in within:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if not self.open[-1].apart:
             self.words.append(data)
 
     @staticmethod
-    def labelled(attrs: list[tuple[str, str | None]]) -> bool:
-        for name, value in attrs:
-            if name in ("class", "id"):
-                if not LABELS.isdisjoint(re.split(r"[^a-z]+", (value or "").lower())):
-                    return True
-            elif name == "hidden" or name == "role" and value in ROLES:
-                return True
-        return False
+    def has_label(attrs: list[tuple[str, str | None]]) -> bool:
+        names = " ".join(value for name, value in attrs if name in ("class", "id") and value).lower()
+        return not LABELS.isdisjoint(re.split(r"[^a-z]+", ABOUT.sub("", names)))
+
+    @staticmethod
+    def has_role(attrs: list[tuple[str, str | None]]) -> bool:
+        return any(name == "hidden" or name == "role" and value in ROLES for name, value in attrs)
 
 
 def main_text(html: str) -> str:
@@ -126,19 +151,21 @@ def main_text(html: str) -> str:
     page.close()
     page.end_line()
     lines = page.lines
-    if any(article for *_, article in lines):
-        lines = [line for line in lines if line[3]]
     if not lines:
         return ""
-    length = np.array([len(text) for text, *_ in lines], float)
-    ratio = length / np.array([max(1, tags) for _, tags, *_ in lines])
+    length = np.array([len(line.text) for line in lines], float)
+    ratio = length / np.array([max(1, line.tags) for line in lines])
     reach = min(len(lines), round(3 * SPREAD))
     bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
     smooth = np.convolve(ratio, bell)[reach : reach + len(lines)] / np.convolve(np.ones(len(lines)), bell)[reach : reach + len(lines)]
-    _, region = np.unique([r for _, _, r, _ in lines], return_inverse=True)
-    mean = np.bincount(region, smooth * length) / np.bincount(region, length)
-    keep = mean >= NEAR_BEST * mean[np.bincount(region, smooth * length).argmax()]
-    return "\n".join(text for (text, *_), r in zip(lines, region) if keep[r])
+    smooth *= np.where([line.within.labelled for line in lines], LABELLED, 1)
+    _, first, region = np.unique([line.within.region for line in lines], return_index=True, return_inverse=True)
+    article = np.array([lines[i].within.article for i in first])
+    mass = np.bincount(region, smooth * length)
+    best = (mass * np.where(article | ~article.any(), 1, NOT_IN_ARTICLE)).argmax()
+    mean = mass / np.bincount(region, length) * np.where(article == article[best], 1, OTHER_SIDE)
+    keep = mean >= NEAR_BEST * mean[best]
+    return "\n".join(line.text for line, r in zip(lines, region) if keep[r])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from heapwatch.llm.mixture import mix, plan_mix, split_blocks, targets
 from heapwatch.llm.shards import cut_shards
 from heapwatch.llm.tokens import read_tokens, write_tokens
-from heapwatch.sources.workspace import run_dir
+from heapwatch.sources.workspace import run_dir, saved
 
 HOW = {"weights": [5, 2, 1], "share": 1.5, "most_epochs": 2}
 
@@ -114,6 +114,20 @@ def test_token_files_give_back_every_text(spark, docs, texts, name, by_word):
         start += len(ids)
 
 
+def test_a_shuffled_mix_keeps_its_order_in_the_files(spark, docs):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    mixed, corpus = saved(mix(docs, **HOW), "test-mix"), run_dir(spark, "test-mixed-tokens")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        write_tokens(mixed, corpus, file, end_id=2, by_word=True, as_stored=True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    drawn = plan_mix(docs, **HOW).select("id", F.explode("draws").alias("draw")).orderBy("draw.shard", "draw.place").collect()
+    rows = read_tokens(spark, corpus).orderBy("start").collect()
+    assert [r.id for r in rows] == [r.id for r in drawn] != sorted(r.id for r in drawn)
+    assert [r.start for r in rows] == np.cumsum([0] + [r.n_tokens for r in rows[:-1]]).tolist()
+
+
 def test_no_rows(spark, no_docs):
     assert plan_mix(no_docs, **HOW).count() == mix(no_docs, **HOW).count() == cut_shards(no_docs, 8).count() == 0
     corpus = run_dir(spark, "test-no-tokens")

@@ -39,6 +39,19 @@ def test_languages_on_held_out_texts(spark):
     assert kept.isdisjoint((1000, 1001, 1002)) and len(kept) >= 145
 
 
+def test_scores_do_not_depend_on_neighbours():
+    rng = random.Random(8)
+    model = train([speech(rng, lang, 12) for lang in SYLLABLES for _ in range(60)], [lang for lang in SYLLABLES for _ in range(60)])
+    texts = ["a", "", speech(rng, "zu", 2), "ab", None, "b", speech(rng, "zu", 1), "", None, ""]
+
+    def scores(some: list) -> np.ndarray:
+        return np.concatenate([model.probabilities(part) for part in text_slices(pa.array(some, pa.string()))])
+
+    alone = np.concatenate([scores([t]) for t in texts])
+    for n in range(1, len(texts) + 1):
+        assert np.allclose(scores(texts[:n]), alone[:n])
+
+
 def test_without_labelled_texts_no_language_is_known(docs, no_docs):
     assert {r.language for r in identify_languages(docs, train_on(no_docs)).collect()} == {"und"}
     assert identify_languages(no_docs, train([], [])).count() == 0
@@ -130,6 +143,12 @@ PAGE = """<html><head><title>x</title><style>p {a: b}</style></head><body><heade
         ("<div class='main-text'><p>" + "Long text. " * 30 + "</p><p>End.</p></div><div class='side bar ads'>" + "Buy now " * 40 + "</div>", ("Long text. " * 30).strip() + "\nEnd."),
         ("<main><p>Text<script>var t = '</p>';</script> goes on<br>here</p><section id=comments><p>Nice!</p></section></main>", "Text goes on here"),
         ("", ""),
+        # Names that tell what a page or an article has, or is filed under.
+        ("<div class='has-sidebar no-ads'><p>" + "Long text. " * 30 + "</p></div>", ("Long text. " * 30).strip()),
+        ("<article class='post category-related'><p>Filed text.</p></article>", "Filed text."),
+        ("<article class='sponsored'><p>" + "All there is. " * 9 + "</p></article>", ("All there is. " * 9).strip()),
+        # Teasers are marked as articles, the text is not.
+        ("<article><a href=/1><b>Read</b> <i>more</i></a></article>" * 3 + "<div><p>" + "Long text. " * 30 + "</p><p>End.</p></div>", ("Long text. " * 30).strip() + "\nEnd."),
     ],
 )
 def test_main_text(body, expected):
@@ -143,3 +162,8 @@ def test_pages_of_all_kinds(spark):
     assert [found[i].main_text for i in (1, 2, 3, 4)] == ["", "", "plain text", "deep"]
     assert found[5].main_text == "\n".join(["para < graph"] * 5000) and found[2].url is None
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_a_label_on_the_whole_page_drops_nothing():
+    page = PAGE.replace("<body>", "<body class='has-sidebar widget'>").replace("{}", "<p>Some text.</p>")
+    assert main_text(page) == "Some text."
