@@ -42,9 +42,10 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the corpus as token ids, and tell where each document lies in it."""
+    """Write the corpus as token ids in the order of the mix, and tell where each document
+    lies in it."""
     corpus = run_dir(spark, "tokens")
-    write_tokens(docs, corpus, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, by_word=True)
+    write_tokens(docs, corpus, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, by_word=True, as_stored=True)
     return read_tokens(spark, corpus).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
