@@ -7,15 +7,17 @@ inequality tells which of those need not be.
 Two texts on unrelated matters are at distance one from each other, the largest
 there is. With texts as the first pivots, nearly every text would thus be as
 far from one as from another, lie on every boundary, and be copied to every region.
-So there are two levels:
-
-1. The first pivots are sets of one shingle. A text is nearest to those of its own
-   shingles, and the first of them in a random order is its region. Regions are
-   cut again by ``LEVELS`` such orders, which leaves next to no unrelated texts
-   together. A boundary between similar texts is crossed by cutting ``CUTS`` times
-   with new orders: two texts at the threshold of 0.75 meet in a cut with
-   probability 0.75 ** 4 = 0.32, and miss each other in all with less than 1e-9.
-2. Within a region, the pivot is its most central text. All others are measured against
+So there are three levels:
+
+1. The first pivots are sets of one shingle, and a text is as near to one of its own
+   shingles as to another. Shingles are therefore put in one order, rare ones first.
+   The first one is the text's region, and the next ones are the boundaries it lies on:
+   two sets with a similarity of ``percent`` share one of the first shingles of both, if
+   these are all but ``percent`` per cent of each set and one more. So no link is lost.
+   Passages that many texts have are at the end of the order and bring none together.
+2. A region is cut again by windows of set sizes, as the sizes of linked sets differ by
+   no more than ``percent`` allows. Texts near the upper edge are also in the next window.
+3. Within a region, the pivot is its most central text. All others are measured against
    it exactly, and linked to it if they are within the threshold. Regions whose texts
    are then not all connected are searched for every other link. By the triangle
    inequality, two texts can only be linked if their distances to the pivot differ by
@@ -34,6 +36,7 @@ compared with few pivots, not pair by pair.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,11 +45,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heapwatch.llm.components import components
-from heapwatch.llm.words import Hasher, TextSlice, find_words, mix, text_slices, window_fits
+from heapwatch.llm.words import Hasher, TextSlice, find_words, text_slices, window_fits
 from heapwatch.sources.workspace import saved
 
-LEVELS = 4
-CUTS = 60
+#: Shingles are counted by the first bits of their hashes.
+COUNTED_BITS = 16
 SMALL = 8
 BLOCK = 500
 
@@ -67,34 +70,46 @@ def shingle_rows(text: TextSlice, hasher: Hasher, length: int) -> tuple[np.ndarr
     return found, first
 
 
-def _profile(length: int):
+def rare_first(texts: DataFrame, length: int) -> np.ndarray:
+    """What to put in place of the first bits of a shingle's hash, so that shingles with
+    rarer bits have lower numbers. Counts the shingles of all texts."""
+    rest = np.uint64(64 - COUNTED_BITS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, total = Hasher(fold_case=True), np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                total += np.bincount((shingle_rows(part, hasher, length)[0] >> rest).astype(np.int64), minlength=len(total))
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], ["bits", "n"])
+
+    count, order = np.zeros(1 << COUNTED_BITS, np.int64), np.empty(1 << COUNTED_BITS, np.uint64)
+    for r in texts.select("text").mapInArrow(run, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).collect():
+        count[r.bits] = r.n
+    order[np.argsort(count, kind="stable")] = np.arange(len(order), dtype=np.uint64) << rest
+    return order
+
+
+def _profile(length: int, percent: int, order: np.ndarray):
     """For each text its set's size and digest, and the regions it lies in."""
+    rest = np.uint64(64 - COUNTED_BITS)
+    low = (np.uint64(1) << rest) - np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(fold_case=True)
-        orders = mix(np.arange(1, LEVELS * CUTS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
         for batch in batches:
             ids, texts = batch.columns
             for part in text_slices(texts):
-                rows = len(part.offsets) - 1
                 hashes, first = shingle_rows(part, hasher, length)
-                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
-                full = np.flatnonzero(np.diff(first))
-                regions = np.zeros((rows, CUTS), np.uint64)
-                if len(full):
-                    # Multiplying by an odd number puts the shingles in another order.
-                    codes = (hashes >> np.uint64(32)).astype(np.uint32)
-                    for i, order in enumerate(orders):
-                        moved = codes * order
-                        moved ^= moved >> np.uint32(15)
-                        nearest = np.minimum.reduceat(moved * np.uint32(0x2C1B3C6D), first[full])
-                        regions[full, i // LEVELS] = mix(regions[full, i // LEVELS] * np.uint64(31) + nearest + np.uint64(i))
+                placed = order[(hashes >> rest).astype(np.int64)] | hashes & low
+                sets = [np.unique(placed[a:b]) for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids.slice(part.first, rows),
+                        ids.slice(part.first, len(sets)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                        pa.array([r.view(np.int64) if len(s) else [] for r, s in zip(regions, sets)], pa.list_(pa.int64())),
+                        # Of n shingles, a linked set has percent * n / 100 or more.
+                        pa.array([s[: len(s) * (100 - percent) // 100 + 1].view(np.int64) for s in sets], pa.list_(pa.int64())),
                     ],
                     ["id", "size", "digest", "regions"],
                 )
@@ -166,7 +181,8 @@ def _possible_links(percent: int, every: bool):
                 differ = np.bitwise_count(folded ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
                 differ = np.maximum(differ, np.abs(size[longer] - size[i]))
                 may = (100 + percent) * differ <= (100 - percent) * (size[longer] + size[i])
-                may &= np.abs(distance[longer] - distance[i]) <= 1 - percent / 100 + 1e-9
+                # Unknown distances rule nothing out.
+                may &= ~(np.abs(distance[longer] - distance[i]) > 1 - percent / 100 + 1e-9)
                 may &= (component[longer] != component[i]) & ((length[longer] > n) | (longer > i))
                 if across:
                     may &= part[longer] != part[i]
@@ -175,8 +191,8 @@ def _possible_links(percent: int, every: bool):
                     taken[longer[may]] = True
                 others.append(longer[may])
                 pivots.append(np.full(len(others[-1]), i))
-        ids = block.column("id")
-        return pa.table({"pivot": ids.take(np.concatenate(pivots)), "id": ids.take(np.concatenate(others))})
+        ids, pivot, other = block.column("id"), np.concatenate(pivots), np.concatenate(others)
+        return pa.table({"pivot": ids.take(pivot), "pivot_size": size[pivot], "id": ids.take(other), "size": size[other]})
 
     return run
 
@@ -187,7 +203,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     A text's set holds its distinct shingles of ``length`` words, which are runs of
     anything but ASCII white space, with A-Z lower-cased. A text of fewer words is one
     shingle. Two texts are linked if their common shingles are at least ``percent``
-    per cent of all their shingles. The number of cuts is set for 75 and more.
+    per cent of all their shingles.
 
     Returns one row for each id: ``id``, ``size`` (of the set) and ``component`` (the
     smallest id that links lead to, the text's own included).
@@ -197,12 +213,11 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
-    profile = saved(texts.mapInArrow(_profile(length), f"id {kind}, size long, digest binary, regions array<long>"), "similar-profile").dropDuplicates(["id"])
+    found = texts.mapInArrow(_profile(length, percent, rare_first(texts, length)), f"id {kind}, size long, digest binary, regions array<long>")
+    profile = saved(found, "similar-profile").dropDuplicates(["id"])
     classes = saved(profile.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "similar-classes")
     distinct = profile.join(classes.select("first"), F.col("id") == F.col("first"), "left_semi")
-    rows = distinct.select("id", F.explode("regions").alias("region"))
-    shared = saved(rows.groupBy("region").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("region"), "similar-regions")
-    members = saved(rows.join(shared, "region"), "similar-members")
+    members = _windows(_shared(distinct.select("id", "size", F.explode("regions").alias("region"))), percent)
     near = texts.join(members.select("id").distinct(), "id").mapInArrow(_sets(length), f"id {kind}, shingles binary, size long, bitmap binary")
     groups = _join_regions(members, saved(near.dropDuplicates(["id"]), "similar-sets"), percent)
     return (
@@ -213,6 +228,23 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows of regions with several texts, and how many these are (``n``)."""
+    # Written first, here and below, as only then can Spark split a region with very many
+    # texts in the join that follows.
+    regions = saved(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "similar-regions")
+    return rows.join(regions, "region")
+
+
+def _windows(rows: DataFrame, percent: int) -> DataFrame:
+    """Cut regions by size, so that texts which may be linked are still in one together."""
+    window = F.floor(F.log("size") / math.log(100 / percent) + 1e-9)
+    # Of two linked sets in different windows, the smaller one is also in the larger one's.
+    both = F.explode(F.array(window, window + 1))
+    cut = saved(rows.select("id", "size", "region", both.alias("window")), "similar-windows")
+    return saved(_shared(cut.select("id", "size", F.xxhash64("region", "window").alias("region"))), "similar-members")
+
+
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The smallest text that each can reach by the links within regions."""
     kind = sets.schema["id"].dataType.simpleString()
@@ -220,7 +252,9 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     pivot_shingles = shingles.toDF("pivot", "pivot_shingles")
 
     def measure(pairs: DataFrame) -> DataFrame:
-        both = pairs.select("pivot", "id").distinct().join(shingles, "id").join(pivot_shingles, "pivot")
+        """The similarity of pairs whose sizes allow a link."""
+        alike = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
+        both = pairs.filter(alike).select("pivot", "id").distinct().join(shingles, "id").join(pivot_shingles, "pivot")
         return saved(both.mapInArrow(_measure, f"pivot {kind}, id {kind}, common long, union long"), "similar-measured")
 
     def linked(measured: DataFrame) -> DataFrame:
@@ -229,33 +263,36 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     def still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
         """The rows of regions whose texts are not all connected, with their ``component``."""
         rows = saved(rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "similar-rest")
-        apart = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-        return saved(rows.join(apart.select("region", "n"), "region"), "similar-apart")
+        apart = rows.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+        return saved(rows.join(saved(apart.select("region"), "similar-regions"), "region"), "similar-apart")
 
     def possible(rows: DataFrame, every: bool) -> DataFrame:
         """Pairs of large regions; each two blocks of a region meet once."""
         parts = F.ceil(F.col("n") / BLOCK)
-        rows = rows.join(sets.select("id", "size", "bitmap"), "id").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+        rows = rows.join(sets.select("id", "bitmap"), "id").withColumn("part", F.pmod(F.xxhash64("id"), parts))
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         rows = rows.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "n")
-        return rows.groupBy("region", "low", "high").applyInArrow(_possible_links(percent, every), f"pivot {kind}, id {kind}")
+        return rows.groupBy("region", "low", "high").applyInArrow(_possible_links(percent, every), f"pivot {kind}, pivot_size long, id {kind}, size long")
 
     # The text that meets most others is the most central one, such as the original of
     # many edited copies. It is also the pivot of most regions with these texts.
-    size = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-    near = members.join(size, "region").groupBy("id").agg(F.sum("n").alias("weight"))
-    pivot = members.join(near, "id").groupBy("region").agg(F.max(F.struct("weight", "id")).alias("p")).select("region", F.col("p.id").alias("pivot"))
-    others = saved(members.join(pivot, "region").filter("id != pivot"), "similar-others")
-    measured = measure(others)
+    near = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    best = members.join(near, "id").groupBy("region").agg(F.max(F.struct("weight", "id", "size")).alias("p"))
+    pivot = saved(best.select("region", F.col("p.id").alias("pivot"), F.col("p.size").alias("pivot_size")), "similar-pivots")
+    rows = saved(members.join(pivot, "region"), "similar-rows")
+    measured = measure(rows.filter("id != pivot"))
     groups = components(linked(measured)).toDF("id", "component")
 
     far = measured.select("pivot", "id", (1 - F.col("common") / F.col("union")).alias("distance"))
-    rest = still_apart(others.join(far, ["pivot", "id"]).drop("pivot"), groups)
+    distance = F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("distance")
+    rest = still_apart(rows.join(far, ["pivot", "id"], "left").select("region", "id", "size", "n", distance), groups)
     few, many = rest.filter(F.col("n") <= SMALL), rest.filter(F.col("n") > SMALL)
-    pairs = few.join(few.select("region", F.col("id").alias("pivot"), F.col("component").alias("other")), "region").filter("pivot < id and component != other")
+    others = few.toDF("region", "pivot", "pivot_size", "n", "pivot_distance", "other").drop("n")
+    near = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")), F.lit(0)) <= 1 - percent / 100 + 1e-9
+    pairs = few.join(others, "region").filter("pivot < id and component != other").filter(near).select("pivot", "pivot_size", "id", "size")
     # One link for each text connects most groups, so that few pairs are left to measure.
-    found = linked(measure(pairs.select("pivot", "id").unionByName(possible(many, every=False))))
+    found = linked(measure(pairs.unionByName(possible(many, every=False))))
     groups = components(groups.toDF("a", "b").unionByName(found)).toDF("id", "component")
-    many = still_apart(many.select("region", "id", "distance"), groups)
+    many = still_apart(many.drop("component"), groups)
     found = linked(measure(possible(many, every=True)))
     return components(groups.toDF("a", "b").unionByName(found)).toDF("id", "component")

@@ -91,10 +91,9 @@ def test_a_large_group_of_edited_copies_is_one_component(spark):
 
 def test_rare_links_between_letters_on_one_template_are_found(spark, monkeypatch):
     # Made up: every letter fills each gap of the template with one of two words. Three
-    # letters repeat most choices of another one; all others are about 0.6 alike. Without
-    # cuts they share one region, as they would in a family of many thousands.
-    monkeypatch.setattr(similar, "LEVELS", 0)
-    monkeypatch.setattr(similar, "CUTS", 1)
+    # letters repeat most choices of another one; all others are about 0.6 alike. All but a
+    # few of their regions are large, and are compared in several blocks.
+    monkeypatch.setattr(similar, "BLOCK", 60)
     rng = np.random.default_rng(3)
     choices = rng.integers(0, 2, (600, 150))
     for i in (300, 410, 520):
