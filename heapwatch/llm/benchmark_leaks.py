@@ -28,26 +28,33 @@ from heapwatch.llm.words import Hasher, TextSlice, find_words, row_of_word, text
 
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
+#: Pairs of places with one seed that are looked at together.
+PAIRS = 1 << 20
+#: Stand for no seed beside one in a benchmark text and in a document.
+_IN_ITEM, _IN_TEXT = np.uint64(0), np.uint64(1)
 #: ASCII characters that are neither letters nor digits.
 BETWEEN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
-def tile(at: np.ndarray, to: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
-    """Greedy string tiling of two texts whose words from ``at`` and ``to`` share seeds.
+def tile(at: np.ndarray, to: np.ndarray, count: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling of two texts that share ``count`` seeds in a row from the
+    words ``at`` and ``to`` on.
 
     Returns the tiles as (first word here, first word there, length), longest first.
     """
     tiles = []
     while len(at):
-        order = np.lexsort((at, at - to))
-        at, to = at[order], to[order]
-        begin = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(to) != 1)])
-        length = np.diff(np.r_[begin, len(at)]) + seed - 1
-        best = int(length.argmax())
-        a, b, n = int(at[begin[best]]), int(to[begin[best]]), int(length[best])
+        longest = np.flatnonzero(count == count.max())
+        best = longest[np.lexsort((at[longest], (at - to)[longest]))[0]]
+        a, b, n = int(at[best]), int(to[best]), int(count[best]) + seed - 1
         tiles.append((a, b, n))
-        free = ((at + seed <= a) | (at >= a + n)) & ((to + seed <= b) | (to >= b + n))
-        at, to = at[free], to[free]
+        # Of each match, the seeds that overlap the tile here or there lie in two stretches.
+        begin = np.sort([a - seed + 1 - at, b - seed + 1 - to], axis=0)
+        end = np.maximum(begin + n + seed - 1, 0)
+        first = np.concatenate([np.zeros(len(at), np.int64), *end])
+        left = np.minimum(np.concatenate([*begin, count]), np.tile(count, 3)) - first
+        free = left > 0
+        at, to, count = np.tile(at, 3)[free] + first[free], np.tile(to, 3)[free] + first[free], left[free]
     return tiles
 
 
@@ -65,8 +72,10 @@ class Seeds:
             places.append(np.arange(len(found)))
             self.n_words.append(len(words.start))
         hashes = np.concatenate(hashes)
+        items, places = np.concatenate(items), np.concatenate(places)
+        before, after = _beside(hashes, np.diff(items, prepend=-1) != 0, _IN_ITEM)
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.items, self.places = hashes[order], np.concatenate(items)[order], np.concatenate(places)[order]
+        self.hashes, self.items, self.places, self.before, self.after = (x[order] for x in (hashes, items, places, before, after))
         # Tells at a glance that most runs of words are no seeds.
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.hashes & np.uint64(len(self.maybe) - 1)] = True
@@ -75,21 +84,41 @@ class Seeds:
         words = find_words(text, BETWEEN)
         return self.hasher.windows(self.hasher.words(text, words), self.length), words
 
-    def shared(self, text: TextSlice) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Row, benchmark text, and the words from which they share seeds."""
+    def shared(self, text: TextSlice) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Row, benchmark text, and their matches: the words from which they share seeds in
+        a row, and how many."""
         hashes, words = self._hash(text)
-        at = np.flatnonzero(self.maybe[hashes & np.uint64(len(self.maybe) - 1)] & window_fits(words, self.length))
+        fits = window_fits(words, self.length)
+        at = np.flatnonzero(self.maybe[hashes & np.uint64(len(self.maybe) - 1)] & fits)
         low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
-        count = high - low
-        at, seed = np.repeat(at, count), np.repeat(low - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
+        at, low, count = at[high > low], low[high > low], (high - low)[high > low]
         if not len(at):
             return
-        row, item = row_of_word(words)[at], self.items[seed]
-        order = np.lexsort((at, item, row))
-        row, item, at, to = row[order], item[order], at[order], self.places[seed][order]
-        bounds = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(item) != 0), True])
+        row = row_of_word(words)
+        before, after = _beside(np.where(fits, hashes, _IN_TEXT), np.diff(row[: len(fits)], prepend=-1) != 0, _IN_TEXT)
+        # A word that is repeated here and there shares a seed at every pair of places. Only
+        # where a match begins or ends is kept, from a bounded number of pairs at a time.
+        begins, ends = [], []
+        total = np.cumsum(count)
+        for part in np.split(np.arange(len(at)), np.searchsorted(total, np.arange(PAIRS, total[-1], PAIRS))):
+            here = np.repeat(at[part], count[part])
+            seed = np.repeat(low[part] - np.cumsum(count[part]) + count[part], count[part]) + np.arange(len(here))
+            for found, edge in ((begins, before[here] != self.before[seed]), (ends, after[here] != self.after[seed])):
+                found.append(np.stack([here[edge], self.places[seed[edge]], self.items[seed[edge]]]))
+        begins, ends = (x[:, np.lexsort((x[0], x[0] - x[1], x[2]))] for x in (np.concatenate(begins, axis=1), np.concatenate(ends, axis=1)))
+        (at, to, item), count = begins, ends[0] - begins[0] + 1
+        order = np.lexsort((at, item, row[at]))
+        at, to, item, count = at[order], to[order], item[order], count[order]
+        bounds = np.flatnonzero(np.r_[True, (np.diff(row[at]) != 0) | (np.diff(item) != 0), True])
         for a, b in zip(bounds[:-1], bounds[1:]):
-            yield int(row[a]), int(item[a]), at[a:b] - words.first[row[a]], to[a:b]
+            yield int(row[at[a]]), int(item[a]), at[a:b] - words.first[row[at[a]]], to[a:b], count[a:b]
+
+
+def _beside(hashes: np.ndarray, first: np.ndarray, none: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes before and after each one, or ``none`` beyond the ends of its text."""
+    before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+    before[first] = after[np.roll(first, -1)] = none
+    return before, after
 
 
 def _scan(items: list, texts: list[str], seed: int, coverage: float, kind: pa.DataType):
@@ -100,8 +129,8 @@ def _scan(items: list, texts: list[str], seed: int, coverage: float, kind: pa.Da
             ids, docs = batch.columns
             rows, found, shares, tiles = [], [], [], []
             for part in text_slices(docs):
-                for row, item, at, to in seeds.shared(part):
-                    tiling = tile(at, to, seed)
+                for row, item, *matches in seeds.shared(part):
+                    tiling = tile(*matches, seed)
                     share = sum(n for _, _, n in tiling) / seeds.n_words[item]
                     if share >= coverage:
                         rows.append(part.first + row)

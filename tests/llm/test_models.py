@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from heapwatch.llm import toxicity
-from heapwatch.llm.benchmark_leaks import drop_leaks, find_leaks, tile
+from heapwatch.llm import benchmark_leaks, toxicity
+from heapwatch.llm.benchmark_leaks import Seeds, drop_leaks, find_leaks, tile
 from heapwatch.llm.language import identify_languages, keep_identified, train, train_on
 from heapwatch.llm.toxicity import AIMED, DENIED, INSULT, KINDS, QUOTED, THREAT, Lexicon, matches, score_toxicity
 from heapwatch.llm.web_pages import extract_main_text, main_text
@@ -105,8 +106,51 @@ def test_insults_and_stems_are_learned_from_labels(spark):
 
 def test_tiles_are_longest_first_and_do_not_overlap():
     # Words 0-9 match 10-19, and 20-25 match 0-5, with one more seed across both.
-    at, to = np.array([*range(6), 20, 21, 3]), np.array([*range(10, 16), 0, 1, 17])
-    assert tile(at, to, 5) == [(0, 10, 10), (20, 0, 6)]
+    at, to, seeds = np.array([0, 20, 3]), np.array([10, 0, 17]), np.array([6, 2, 1])
+    assert tile(at, to, seeds, 5) == [(0, 10, 10), (20, 0, 6)]
+
+
+def plain_tiles(text: list[str], item: list[str], seed: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling word by word, as it is defined."""
+    tiles, here, there = [], set(), set()
+    while True:
+        found = []
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n] and a + n not in here and b + n not in there:
+                    n += 1
+                if n >= seed:
+                    found.append((-n, a - b, a, b))
+        if not found:
+            return tiles
+        n, _, a, b = min(found)
+        tiles.append((a, b, -n))
+        here.update(range(a, a - n))
+        there.update(range(b, b - n))
+
+
+@pytest.mark.parametrize("pairs", [7, 1 << 20])
+def test_tiles_match_brute_force(pairs, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "PAIRS", pairs)
+    rng = random.Random(4)
+    for _ in range(60):
+        texts, items = ([" ".join(rng.choices("ab", k=rng.randrange(0, 25))) for _ in range(n)] for n in (4, 3))
+        found = {}
+        for part in text_slices(pa.array(texts)):
+            found |= {(row, item): tile(*matches, 3) for row, item, *matches in Seeds(items, 3).shared(part)}
+        expected = {(r, i): plain_tiles(t.split(), x.split(), 3) for r, t in enumerate(texts) for i, x in enumerate(items)}
+        assert found == {k: tiles for k, tiles in expected.items() if tiles}
+
+
+def test_a_word_repeated_a_million_times_needs_little_memory():
+    seeds = Seeds(["no " * 100, "yes"], 5)
+    tracemalloc.start()
+    [part] = text_slices(pa.array(["no " * 1_000_000]))
+    [(_, _, *matches)] = seeds.shared(part)
+    assert tile(*matches, 5) == [(0, 0, 100)] or tile(*matches, 5)[0][2] == 100
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    tracemalloc.stop()
 
 
 def test_leaks_are_found_whole_and_reordered(spark):
