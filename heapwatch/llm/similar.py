@@ -7,17 +7,16 @@ inequality tells which of those need not be.
 Two texts on unrelated matters are at distance one from each other, the largest
 there is. With texts as the first pivots, nearly every text would thus be as
 far from one as from another, lie on every boundary, and be copied to every region.
-So there are three levels:
+So there are two levels:
 
 1. The first pivots are sets of one shingle, and a text is as near to one of its own
    shingles as to another. Shingles are therefore put in one order, rare ones first.
-   The first one is the text's region, and the next ones are the boundaries it lies on:
-   two sets with a similarity of ``percent`` share one of the first shingles of both, if
-   these are all but ``percent`` per cent of each set and one more. So no link is lost.
-   Passages that many texts have are at the end of the order and bring none together.
-2. A region is cut again by windows of set sizes, as the sizes of linked sets differ by
-   no more than ``percent`` allows. Texts near the upper edge are also in the next window.
-3. Within a region, the pivot is its most central text. All others are measured against
+   The first one is the text's region, and the next ones are the boundaries it lies on.
+   Two linked sets have all but ``100 - percent`` per cent of either in common, so that many
+   first shingles and one more hold one that they share. With a few more to each text
+   they share several: texts that share fewer with any others are done, and the rest leave
+   their largest regions. No link is lost, and passages that many texts have bring none together.
+2. Within a region, the pivot is its most central text. All others are measured against
    it exactly, and linked to it if they are within the threshold. Regions whose texts
    are then not all connected are searched for every other link. By the triangle
    inequality, two texts can only be linked if their distances to the pivot differ by
@@ -36,12 +35,11 @@ compared with few pivots, not pair by pair.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heapwatch.llm.components import components
@@ -50,6 +48,10 @@ from heapwatch.sources.workspace import saved
 
 #: Shingles are counted by the first bits of their hashes.
 COUNTED_BITS = 16
+#: One in so many shingles of a text is looked up beyond those that hold a common one.
+MORE = 20
+#: Texts whose copies a task knows at a time.
+KNOWN_TEXTS = 1 << 17
 SMALL = 8
 BLOCK = 500
 
@@ -91,28 +93,29 @@ def rare_first(texts: DataFrame, length: int) -> np.ndarray:
 
 
 def _profile(length: int, percent: int, order: np.ndarray):
-    """For each text its set's size and digest, and the regions it lies in."""
+    """For each text its set's size and digest, and the regions it lies in; these only
+    once for texts with equal sets, as far as the task remembers."""
     rest = np.uint64(64 - COUNTED_BITS)
     low = (np.uint64(1) << rest) - np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher(fold_case=True)
+        hasher, known = Hasher(fold_case=True), set()
         for batch in batches:
             ids, texts = batch.columns
             for part in text_slices(texts):
                 hashes, first = shingle_rows(part, hasher, length)
                 placed = order[(hashes >> rest).astype(np.int64)] | hashes & low
-                sets = [np.unique(placed[a:b]) for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.slice(part.first, len(sets)),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                        # Of n shingles, a linked set has percent * n / 100 or more.
-                        pa.array([s[: len(s) * (100 - percent) // 100 + 1].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    ],
-                    ["id", "size", "digest", "regions"],
-                )
+                sizes, digests, regions = [], [], []
+                for a, b in zip(first[:-1], first[1:]):
+                    shingles = np.unique(placed[a:b])
+                    sizes.append(n := len(shingles))
+                    digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if n else None)
+                    regions.append(shingles[: 0 if digests[-1] in known else n * (100 - percent) // 100 + 1 + n // MORE].view(np.int64))
+                    if len(known) == KNOWN_TEXTS:
+                        known.clear()
+                    known.add(digests[-1])
+                columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(regions, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([ids.slice(part.first, len(sizes)), *columns], ["id", "size", "digest", "regions"])
 
     return run
 
@@ -214,15 +217,18 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.mapInArrow(_profile(length, percent, rare_first(texts, length)), f"id {kind}, size long, digest binary, regions array<long>")
-    profile = saved(found, "similar-profile").dropDuplicates(["id"])
-    classes = saved(profile.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "similar-classes")
-    distinct = profile.join(classes.select("first"), F.col("id") == F.col("first"), "left_semi")
-    members = _windows(_shared(distinct.select("id", "size", F.explode("regions").alias("region"))), percent)
-    near = texts.join(members.select("id").distinct(), "id").mapInArrow(_sets(length), f"id {kind}, shingles binary, size long, bitmap binary")
-    groups = _join_regions(members, saved(near.dropDuplicates(["id"]), "similar-sets"), percent)
+    profile = saved(found, "similar-profile")
+    # Texts with equal sets are told apart by their smallest id; ``shown`` has their regions.
+    shown = F.min(F.when(F.size("regions") > 0, F.col("id")))
+    classes = saved(profile.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), shown.alias("shown"), F.min("size").alias("size")), "similar-classes")
+    members = _members(profile.select("id", F.explode("regions").alias("region")), classes, percent)
+    ids = saved(members.select("id").distinct(), "similar-ids")
+    near = texts.join(ids, "id").dropDuplicates(["id"]).mapInArrow(_sets(length), f"id {kind}, shingles binary, size long, bitmap binary")
+    groups = _join_regions(members, saved(near, "similar-sets"), percent)
     return (
-        profile.drop("regions")
-        .join(classes, "digest", "left")
+        profile.select("id", "size", "digest")
+        .dropDuplicates(["id"])
+        .join(classes.select("digest", "first"), "digest", "left")
         .join(groups.withColumnRenamed("id", "first"), "first", "left")
         .select("id", "size", F.coalesce("component", "first", "id").alias("component"))
     )
@@ -236,13 +242,19 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.join(regions, "region")
 
 
-def _windows(rows: DataFrame, percent: int) -> DataFrame:
-    """Cut regions by size, so that texts which may be linked are still in one together."""
-    window = F.floor(F.log("size") / math.log(100 / percent) + 1e-9)
-    # Of two linked sets in different windows, the smaller one is also in the larger one's.
-    both = F.explode(F.array(window, window + 1))
-    cut = saved(rows.select("id", "size", "region", both.alias("window")), "similar-windows")
-    return saved(_shared(cut.select("id", "size", F.xxhash64("region", "window").alias("region"))), "similar-members")
+def _members(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The texts of each region that share enough shingles with others to be linked."""
+    rows = saved(_shared(rows).drop("n"), "similar-shared")
+    shared = rows.groupBy("id").agg(F.count(F.lit(1)).alias("shared")).withColumnRenamed("id", "shown")
+    # Linked sets share more regions than this, which depends on the smaller one.
+    spare = F.floor(F.ceil(F.col("size") * percent / 100) / MORE)
+    near = saved(classes.join(shared, "shown").filter(F.col("shared") > spare).select("shown", "first", "size"), "similar-near")
+    members = rows.join(near, F.col("id") == F.col("shown")).select("region", F.col("first").alias("id"), "size")
+    members = saved(_shared(members), "similar-members")
+    # So a text can do without that many of its largest regions, in one order for all texts.
+    largest = Window.partitionBy("id").orderBy(F.desc("n"), "region")
+    members = members.withColumn("place", F.row_number().over(largest)).filter(F.col("place") > spare).select("region", "id", "size")
+    return saved(_shared(saved(members, "similar-members")), "similar-members")
 
 
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -254,7 +266,9 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     def measure(pairs: DataFrame) -> DataFrame:
         """The similarity of pairs whose sizes allow a link."""
         alike = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
-        both = pairs.filter(alike).select("pivot", "id").distinct().join(shingles, "id").join(pivot_shingles, "pivot")
+        # Written first, so that Spark knows their size and leaves the sets in place if it can.
+        pairs = saved(pairs.filter(alike).select("pivot", "id").distinct(), "similar-pairs")
+        both = pairs.join(shingles, "id").join(pivot_shingles.join(pairs.select("pivot").distinct(), "pivot", "left_semi"), "pivot")
         return saved(both.mapInArrow(_measure, f"pivot {kind}, id {kind}, common long, union long"), "similar-measured")
 
     def linked(measured: DataFrame) -> DataFrame:
