@@ -148,7 +148,7 @@ def test_a_word_repeated_a_million_times_needs_little_memory():
     tracemalloc.start()
     [part] = text_slices(pa.array(["no " * 1_000_000]))
     [(_, _, *matches)] = seeds.shared(part)
-    assert tile(*matches, 5) == [(0, 0, 100)] or tile(*matches, 5)[0][2] == 100
+    assert tile(*matches, 5) == [(0, 0, 100)]
     assert tracemalloc.get_traced_memory()[1] < 500 << 20
     tracemalloc.stop()
 
