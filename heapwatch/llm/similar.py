@@ -53,7 +53,8 @@ MORE = 20
 #: Texts whose copies a task knows at a time.
 KNOWN_TEXTS = 1 << 17
 SMALL = 8
-BLOCK = 500
+#: Texts in a block of a large region. Each text is copied once for every block.
+BLOCK = 2000
 
 
 def shingle_rows(text: TextSlice, hasher: Hasher, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -244,17 +245,15 @@ def _shared(rows: DataFrame) -> DataFrame:
 
 def _members(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The texts of each region that share enough shingles with others to be linked."""
-    rows = saved(_shared(rows).drop("n"), "similar-shared")
+    rows = saved(_shared(rows), "similar-shared")
     shared = rows.groupBy("id").agg(F.count(F.lit(1)).alias("shared")).withColumnRenamed("id", "shown")
     # Linked sets share more regions than this, which depends on the smaller one.
     spare = F.floor(F.ceil(F.col("size") * percent / 100) / MORE)
     near = saved(classes.join(shared, "shown").filter(F.col("shared") > spare).select("shown", "first", "size"), "similar-near")
-    members = rows.join(near, F.col("id") == F.col("shown")).select("region", F.col("first").alias("id"), "size")
-    members = saved(_shared(members), "similar-members")
     # So a text can do without that many of its largest regions, in one order for all texts.
-    largest = Window.partitionBy("id").orderBy(F.desc("n"), "region")
-    members = members.withColumn("place", F.row_number().over(largest)).filter(F.col("place") > spare).select("region", "id", "size")
-    return saved(_shared(saved(members, "similar-members")), "similar-members")
+    largest = Window.partitionBy("shown").orderBy(F.desc("n"), "region")
+    members = rows.join(near, F.col("id") == F.col("shown")).withColumn("place", F.row_number().over(largest)).filter(F.col("place") > spare)
+    return saved(_shared(saved(members.select("region", F.col("first").alias("id"), "size"), "similar-members")), "similar-members")
 
 
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
