@@ -29,18 +29,23 @@ from pyspark.sql import functions as F
 from heapwatch.llm.benchmark_leaks import BETWEEN
 from heapwatch.llm.words import Hasher, TextSlice, Words, find_words, text_slices
 
-OTHER, INSULT, THREAT_WORD, TARGET_WORD, NOT, SAYS, DENIED, QUOTED, AIMED, THREAT = range(10)
+OTHER, INSULT, THREAT_WORD, TARGET_WORD, OBJECT, NOT, SAYS, DENIED, QUOTED, AIMED, THREAT = SYMBOLS = range(11)
 KINDS = (INSULT, DENIED, QUOTED, AIMED, THREAT)
 
 #: Function words in English, German, French and Spanish.
 FUNCTION_WORDS = {
-    THREAT_WORD: "kill hurt destroy burn shoot stab töten umbringen verletzen tuer frapper brûler matar golpear quemar",
-    TARGET_WORD: "you your u he him she her they them these those du dich dir ihr euch tu toi vous ils elles tú usted ustedes ellos ellas",
+    THREAT_WORD: "kill murder hurt beat strangle choke crush destroy burn shoot stab töten umbringen verletzen verprügeln erwürgen erschießen verbrennen "
+    "tuer frapper étrangler écraser brûler matar golpear estrangular aplastar quemar",
+    TARGET_WORD: "you your u he him she her they them these those du ihr tu toi vous ils elles tú usted ustedes ellos ellas",
+    # Pronouns that are objects only, and may stand before their verb.
+    OBJECT: "dich dir euch te",
     NOT: "not no never cannot nicht kein keine nie niemals pas jamais nunca jamás",
     SAYS: "said says say called calls wrote writes claimed claims sagte sagt nannte schrieb dit disait écrit dijo dice llamó escribió",
 }
-#: Punctuation that ends a clause.
+#: Punctuation that ends a clause, and that which also ends reported speech.
 CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?\n()"))
+SPEECH_END = np.isin(np.arange(256), list(b".;!?\n()"))
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 LONGEST_STEM = 8
 
 
@@ -60,9 +65,9 @@ NEGATION = Transducer({**{(s, NOT): (3, NOT) for s in range(4)}, **{(s, INSULT):
 #: After a verb of saying, the clause quotes.
 REPORT = Transducer({(0, SAYS): (1, SAYS), (1, INSULT): (1, QUOTED)})
 #: An insult in a clause that has named someone is aimed.
-TARGET = Transducer({(0, TARGET_WORD): (1, TARGET_WORD), (1, INSULT): (1, AIMED)})
-#: A threatening verb with an object after it is a threat.
-THREATS = Transducer({(0, THREAT_WORD): (1, OTHER), (1, TARGET_WORD): (0, THREAT)})
+TARGET = Transducer({(0, TARGET_WORD): (1, TARGET_WORD), (0, OBJECT): (1, OBJECT), (1, INSULT): (1, AIMED)})
+#: A threatening verb with someone after it is a threat, or with an object before it.
+THREATS = Transducer({(0, THREAT_WORD): (1, OTHER), (1, TARGET_WORD): (0, THREAT), (1, OBJECT): (0, THREAT), (0, OBJECT): (2, OBJECT), (2, THREAT_WORD): (0, THREAT)})
 
 
 def compose(*machines: Transducer) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +76,7 @@ def compose(*machines: Transducer) -> tuple[np.ndarray, np.ndarray]:
     states, following, written = {(0,) * len(machines): 0}, [], []
     for state in (queue := list(states)):
         row = []
-        for symbol in range(len(KINDS) * 2):
+        for symbol in SYMBOLS:
             after = []
             for machine, s in zip(machines, state):
                 s, symbol = machine.step(s, symbol)
@@ -120,19 +125,39 @@ def _table(symbols: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return hashes, np.array([symbols[int(h)] for h in hashes], np.int64), maybe
 
 
+def _contracted_not(text: TextSlice, words: Words) -> np.ndarray:
+    """Is the word the end of one in "n't"? A plain apostrophe leaves its "t" as a word."""
+    begin = np.repeat(text.offsets[:-1], np.diff(words.first))
+    found = np.zeros(len(words.end), bool)
+    for ending in ("n't".encode(), "n’t".encode()):
+        at = words.end - len(ending)
+        same = at >= begin
+        for i, byte in enumerate(ending):
+            same &= LOWER[text.data[np.maximum(at + i, 0)]] == byte
+        found |= same
+    return found
+
+
 def matches(text: TextSlice, lexicon: Lexicon) -> np.ndarray:
     """How many clauses of each text match in each of the ``KINDS``."""
     words = find_words(text, BETWEEN)
-    symbols = lexicon.symbols(text, words)
-    # A clause ends where punctuation lies between two words, and with the text.
-    marks = np.r_[0, np.cumsum(CLAUSE_END[text.data])]
-    clause = marks[words.start] + np.searchsorted(text.offsets, words.start, "right")
+    symbols = np.where(_contracted_not(text, words), NOT, lexicon.symbols(text, words))
+
+    def parts(ends: np.ndarray) -> np.ndarray:
+        """A number for each word that grows where such punctuation lies before it, and with each text."""
+        return np.r_[0, np.cumsum(ends[text.data])][words.start] + np.searchsorted(text.offsets, words.start, "right")
+
+    clause, speech = parts(CLAUSE_END), parts(SPEECH_END)
     first = np.flatnonzero(np.r_[True, np.diff(clause) != 0]) if len(clause) else np.empty(0, int)
     last = np.r_[first[1:], len(clause)]
+    says = np.flatnonzero(symbols == SAYS)
     telling = np.flatnonzero((symbols == INSULT) | (symbols == THREAT_WORD))
     found = np.zeros((len(text.offsets) - 1, len(KINDS)))
     for c in np.unique(np.searchsorted(first, telling, "right") - 1):
-        state, kinds = 0, set()
+        # Reported speech runs on past a comma or colon.
+        before = np.searchsorted(says, first[c]) - 1
+        reported = before >= 0 and speech[says[before]] == speech[first[c]]
+        state, kinds = NEXT[0, SAYS] if reported else 0, set()
         for symbol in symbols[first[c] : last[c]]:
             kinds.add(int(WRITES[state, symbol]))
             state = NEXT[state, symbol]

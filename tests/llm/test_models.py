@@ -76,6 +76,15 @@ def kinds(text: str, *insults: str) -> set[int]:
         ("she said blorp", {QUOTED}),
         ("I will hurt you", {THREAT}),
         ("it can hurt. you know", set()),
+        ("that isn't a blorp", {DENIED}),
+        ("You AREN’T a blorp", {DENIED}),
+        ("t, you blorp", {AIMED}),
+        ("she said, you blorp", {QUOTED}),
+        ('he wrote: "well, you blorp"', {QUOTED}),
+        ("she said so. you blorp", {AIMED}),
+        ("I will beat you", {THREAT}),
+        ("ich werde dich verprügeln", {THREAT}),
+        ("they burn wood", set()),
     ],
 )
 def test_clauses_are_read_by_the_grammar(text, expected):
@@ -83,6 +92,23 @@ def test_clauses_are_read_by_the_grammar(text, expected):
     assert kinds(text, "blorp") == expected
 
 
+def test_the_composed_automaton_does_what_its_transducers_do():
+    rng = random.Random(6)
+    for _ in range(500):
+        symbols = rng.choices(toxicity.SYMBOLS, k=12)
+        state, found = 0, []
+        for symbol in symbols:
+            found.append(toxicity.WRITES[state, symbol])
+            state = toxicity.NEXT[state, symbol]
+        for machine in (toxicity.NEGATION, toxicity.REPORT, toxicity.TARGET, toxicity.THREATS):
+            at, written = 0, []
+            for symbol in symbols:
+                at, symbol = machine.step(at, symbol)
+                written.append(symbol)
+            symbols = written
+        assert found == symbols
+
+
 def test_insults_and_stems_are_learned_from_labels(spark):
     rng = random.Random(5)
     # Made-up insults: one word, and one stem with many endings.
