@@ -12,10 +12,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT: dict[int, str] = {}
+#: The folders of tables that :func:`saved` wrote, for :func:`discard`.
+_SAVED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: Lets Spark remove a query's shuffle files as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,8 +59,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a new shared folder and read it back.
 
     What follows no longer depends on how ``df`` was made, so a lost executor
-    costs no more than its own tasks.
+    costs no more than its own tasks. Shuffle files that the write needed go
+    when it is done, and don't pile up over a job of many steps.
     """
-    folder = run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark, folder = df.sparkSession, run_dir(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _SAVED[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`saved` returned, once nothing reads them any
+    more. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _SAVED.pop(table, None):
+            spark = table.sparkSession
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
