@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heapwatch.sources.workspace import saved
+from heapwatch.sources.workspace import discard, saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,10 +21,12 @@ def components(links: DataFrame) -> DataFrame:
     while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         # Written first, as only then can Spark split the links of one node in the join.
-        above = _tie(saved(_least(both), "least"), both.filter("component > node"))
+        nearest = saved(_least(both), "least")
+        above = _tie(nearest, both.filter("component > node"))
         least = _least(above)
         below = _tie(least, above).unionByName(least.filter("node != component")).distinct()
-        edges = saved(below, "links")
+        done, edges = edges, saved(below, "links")
+        discard(done, nearest)
     return edges
 
 

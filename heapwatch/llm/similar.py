@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 
 from heapwatch.llm.components import components
 from heapwatch.llm.words import Hasher, TextSlice, find_words, text_slices, window_fits
-from heapwatch.sources.workspace import saved
+from heapwatch.sources.workspace import discard, saved
 
 #: Shingles are counted by the first bits of their hashes.
 COUNTED_BITS = 16
@@ -219,33 +219,37 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.mapInArrow(_profile(length, percent, rare_first(texts, length)), f"id {kind}, size long, digest binary, regions array<long>")
     profile = saved(found, "similar-profile")
+    sizes = saved(profile.select("id", "size", "digest").dropDuplicates(["id"]), "similar-sizes")
     # Texts with equal sets are told apart by their smallest id; ``shown`` has their regions.
     shown = F.min(F.when(F.size("regions") > 0, F.col("id")))
     classes = saved(profile.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), shown.alias("shown"), F.min("size").alias("size")), "similar-classes")
     members = _members(profile.select("id", F.explode("regions").alias("region")), classes, percent)
+    discard(profile)
     ids = saved(members.select("id").distinct(), "similar-ids")
     near = texts.join(ids, "id").dropDuplicates(["id"]).mapInArrow(_sets(length), f"id {kind}, shingles binary, size long, bitmap binary")
-    groups = _join_regions(members, saved(near, "similar-sets"), percent)
+    sets = saved(near, "similar-sets")
+    groups = _join_regions(members, sets, percent)
+    discard(ids, sets)
     return (
-        profile.select("id", "size", "digest")
-        .dropDuplicates(["id"])
-        .join(classes.select("digest", "first"), "digest", "left")
+        sizes.join(classes.select("digest", "first"), "digest", "left")
         .join(groups.withColumnRenamed("id", "first"), "first", "left")
         .select("id", "size", F.coalesce("component", "first", "id").alias("component"))
     )
 
 
-def _shared(rows: DataFrame) -> DataFrame:
+def _shared(rows: DataFrame, name: str) -> DataFrame:
     """The rows of regions with several texts, and how many these are (``n``)."""
     # Written first, here and below, as only then can Spark split a region with very many
     # texts in the join that follows.
     regions = saved(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "similar-regions")
-    return rows.join(regions, "region")
+    shared = saved(rows.join(regions, "region"), name)
+    discard(regions)
+    return shared
 
 
 def _members(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The texts of each region that share enough shingles with others to be linked."""
-    rows = saved(_shared(rows), "similar-shared")
+    rows = _shared(rows, "similar-shared")
     shared = rows.groupBy("id").agg(F.count(F.lit(1)).alias("shared")).withColumnRenamed("id", "shown")
     # Linked sets share more regions than this, which depends on the smaller one.
     spare = F.floor(F.ceil(F.col("size") * percent / 100) / MORE)
@@ -253,7 +257,11 @@ def _members(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     # So a text can do without that many of its largest regions, in one order for all texts.
     largest = Window.partitionBy("shown").orderBy(F.desc("n"), "region")
     members = rows.join(near, F.col("id") == F.col("shown")).withColumn("place", F.row_number().over(largest)).filter(F.col("place") > spare)
-    return saved(_shared(saved(members.select("region", F.col("first").alias("id"), "size"), "similar-members")), "similar-members")
+    members = saved(members.select("region", F.col("first").alias("id"), "size"), "similar-members")
+    discard(rows, near)
+    kept = _shared(members, "similar-members")
+    discard(members)
+    return kept
 
 
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -268,7 +276,9 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         # Written first, so that Spark knows their size and leaves the sets in place if it can.
         pairs = saved(pairs.filter(alike).select("pivot", "id").distinct(), "similar-pairs")
         both = pairs.join(shingles, "id").join(pivot_shingles.join(pairs.select("pivot").distinct(), "pivot", "left_semi"), "pivot")
-        return saved(both.mapInArrow(_measure, f"pivot {kind}, id {kind}, common long, union long"), "similar-measured")
+        measured = saved(both.mapInArrow(_measure, f"pivot {kind}, id {kind}, common long, union long"), "similar-measured")
+        discard(pairs)
+        return measured
 
     def linked(measured: DataFrame) -> DataFrame:
         return measured.filter(100 * F.col("common") >= percent * F.col("union")).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
@@ -277,7 +287,10 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         """The rows of regions whose texts are not all connected, with their ``component``."""
         rows = saved(rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "similar-rest")
         apart = rows.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-        return saved(rows.join(saved(apart.select("region"), "similar-regions"), "region"), "similar-apart")
+        regions = saved(apart.select("region"), "similar-regions")
+        apart = saved(rows.join(regions, "region"), "similar-apart")
+        discard(rows, regions)
+        return apart
 
     def possible(rows: DataFrame, every: bool) -> DataFrame:
         """Pairs of large regions; each two blocks of a region meet once."""
@@ -293,12 +306,14 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     best = members.join(near, "id").groupBy("region").agg(F.max(F.struct("weight", "id", "size")).alias("p"))
     pivot = saved(best.select("region", F.col("p.id").alias("pivot"), F.col("p.size").alias("pivot_size")), "similar-pivots")
     rows = saved(members.join(pivot, "region"), "similar-rows")
+    discard(members, pivot)
     measured = measure(rows.filter("id != pivot"))
     groups = components(linked(measured)).toDF("id", "component")
 
     far = measured.select("pivot", "id", (1 - F.col("common") / F.col("union")).alias("distance"))
     distance = F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("distance")
     rest = still_apart(rows.join(far, ["pivot", "id"], "left").select("region", "id", "size", "n", distance), groups)
+    discard(rows)
     few, many = rest.filter(F.col("n") <= SMALL), rest.filter(F.col("n") > SMALL)
     others = few.toDF("region", "pivot", "pivot_size", "n", "pivot_distance", "other").drop("n")
     near = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")), F.lit(0)) <= 1 - percent / 100 + 1e-9
