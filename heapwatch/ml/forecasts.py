@@ -97,3 +97,36 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("forecast_rate") - target)).alias("forecast_error"),
         F.avg(F.abs(F.col("memory_rate") - target)).alias("unchanged_error"),
     )
+
+
+def alerts(model: PipelineModel, rows: DataFrame, cutoff: float, config: C.TrainConfig = C.DEFAULT_TRAIN) -> DataFrame:
+    """Pods whose newest row of ``rows`` has a probability of a breach over ``cutoff``.
+    Pods that are in breach already are listed as well."""
+    newest = C.latest_rows(rows.select(ENTITY, TIME, *feature_columns(config.lags)))
+    return C.score(model, newest, [ENTITY, TIME, "memory_rate"]).drop("prediction").where(F.col("probability") > cutoff)
+
+
+def cutoff_curve(scored: DataFrame, percents: range = range(5, 100, 5), threshold: float = DEFAULT_CONFIG.threshold) -> DataFrame:
+    """For each cut-off in per cent, how many scored rows raise an alert, and how many of
+    these are followed by a breach.
+
+    A breach is new if the row's own memory is still below ``threshold``. All cut-offs are
+    counted in one aggregate. ``precision`` and ``recall`` are NULL where there is nothing to divide by.
+    """
+    breach = F.col("label") == 1
+    new = breach & (F.col("memory_rate") < threshold)
+
+    def counts(percent: int) -> Column:
+        alert = F.col("probability") > percent / 100
+        return F.struct(
+            F.lit(percent).alias("cutoff_percent"),
+            F.count_if(alert).alias("alerts"),
+            F.count_if(alert & breach).alias("true_alerts"),
+            F.count_if(alert & new).alias("caught_new_breaches"),
+        )
+
+    total = scored.agg(F.array(*map(counts, percents)).alias("curve"), F.count_if(breach).alias("breaches"), F.count_if(new).alias("new_breaches"))
+    return total.select(F.inline("curve"), "breaches", "new_breaches").select(
+        "cutoff_percent", "alerts", "true_alerts", "breaches", "new_breaches", "caught_new_breaches",
+        F.try_divide("true_alerts", "alerts").alias("precision"), F.try_divide("true_alerts", "breaches").alias("recall"),
+    )

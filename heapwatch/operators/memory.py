@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heapwatch.spec import BREACH_THRESHOLD, BUCKET_SECONDS, ENTITY, TIME
+from heapwatch.functions.columns import floor_to_bucket
+from heapwatch.operators.clean import sample_filter
+from heapwatch.operators.series import ordered
+from heapwatch.spec import BREACH_THRESHOLD, BUCKET_SECONDS, ENTITY, LAGS, MEMORY, MEMORY_CAPACITY_BYTES, TIME
 
 
 def breach_episodes(memory: DataFrame, threshold: float = BREACH_THRESHOLD) -> DataFrame:
@@ -147,6 +150,28 @@ def memory_headroom(memory: DataFrame, threshold: float = BREACH_THRESHOLD, rece
     )
 
 
+def pool_growth(mem_export: DataFrame, rows_back: int = LAGS, capacity: float = MEMORY_CAPACITY_BYTES, threshold: float = BREACH_THRESHOLD) -> DataFrame:
+    """For each breach episode, the size of each memory pool in its first bucket, and how
+    much the pool has grown since the pod's row ``rows_back`` rows earlier.
+
+    A pool is a pair of ``metric_area`` and ``metric_id``, in which NULL equals only NULL.
+    ``growth_bytes`` is NULL if there is no such row or the pool is not in it. A row
+    carries the few pools of its bucket, so no join is needed to look back.
+    """
+    pool = ["metric_area", "metric_id"]
+    keys = [F.col("metric_pod").alias(ENTITY), floor_to_bucket(TIME).alias(TIME), *pool]
+    latest = mem_export.where(sample_filter(MEMORY)).groupBy(*keys).agg(F.max(F.struct(F.col(TIME).alias("at"), "sample_value")).alias("_latest"))
+    pools = latest.repartition(ENTITY).select(ENTITY, TIME, F.struct(*pool, F.col("_latest.sample_value").alias("pool_bytes")).alias("pool"))
+    buckets = pools.groupBy(ENTITY, TIME).agg(F.collect_list("pool").alias("pools"), (F.sum("pool.pool_bytes") / capacity >= threshold).alias("breach"))
+    adjacent = F.unix_seconds(TIME) - F.lag(F.unix_seconds(TIME)).over(ordered()) == BUCKET_SECONDS
+    follows = F.coalesce(adjacent & F.lag("breach").over(ordered()), F.lit(False))
+    starts = buckets.withColumns({"earlier": F.lag("pools", rows_back).over(ordered()), "follows": follows}).where("breach and not follows")
+    same = F.filter("earlier", lambda p: p.metric_area.eqNullSafe(F.col("metric_area")) & p.metric_id.eqNullSafe(F.col("metric_id")))
+    return starts.select(ENTITY, F.col(TIME).alias("episode_start"), "earlier", F.inline("pools")).select(
+        ENTITY, "episode_start", *pool, "pool_bytes", (F.col("pool_bytes") - F.get(same, F.lit(0)).pool_bytes).alias("growth_bytes")
+    )
+
+
 # Export columns naming the workload that owns a pod.
 OWNER_COLUMNS = (
     "resource_namespace",

@@ -57,6 +57,36 @@ FROM runs GROUP BY pod_name, run
 """
 
 
+def breach_pool_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which memory pools filled up before each breach episode: a heap leak, classes and
+    code, or short-lived memory."""
+    return M.pool_growth(read_export(spark, export_path(folder, MEMORY.table)))
+
+
+BREACH_POOL_GROWTH_SQL = f"""
+WITH pools AS (
+  SELECT metric_pod AS pod_name, {V.bucket()} AS bucket, metric_area, metric_id, arg_max(sample_value, (start_time, sample_value)) AS pool_bytes
+  FROM mem_export
+  WHERE {V.metric_name()} = 'jvm_memory_used_bytes' AND metric_pod IS NOT NULL AND start_time IS NOT NULL
+    AND sample_value IS NOT NULL AND NOT isnan(sample_value)
+  GROUP BY ALL
+), buckets AS (
+  SELECT pod_name, bucket, sum(pool_bytes) / 12884901888 >= 0.8 AS breach,
+    row_number() OVER (PARTITION BY pod_name ORDER BY bucket) AS place
+  FROM pools GROUP BY pod_name, bucket
+), starts AS (
+  SELECT * FROM buckets b WHERE breach AND NOT EXISTS (
+    FROM buckets x WHERE x.pod_name = b.pod_name AND x.breach AND x.bucket = b.bucket - INTERVAL 2 MINUTE)
+), earlier AS (
+  SELECT b.place + 5 AS place, p.* FROM buckets b JOIN pools p USING (pod_name, bucket)
+)
+SELECT s.pod_name, s.bucket AS episode_start, p.metric_area, p.metric_id, p.pool_bytes, p.pool_bytes - e.pool_bytes AS growth_bytes
+FROM starts s JOIN pools p USING (pod_name, bucket)
+LEFT JOIN earlier e ON e.pod_name = s.pod_name AND e.place = s.place
+  AND e.metric_area IS NOT DISTINCT FROM p.metric_area AND e.metric_id IS NOT DISTINCT FROM p.metric_id
+"""
+
+
 def pod_breach_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per pod: buckets observed and in breach, share, first and last breach, peak."""
     return M.pod_breach_summary(memory_of(spark, folder))

@@ -6,11 +6,13 @@ from __future__ import annotations
 import os
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from heapwatch.ml import classifier as C
 from heapwatch.ml import forecasts
+from heapwatch.operators.drift import daily_drift
 from heapwatch.operators.lookahead import with_next_episode, with_target_time
 from heapwatch.plans import forecast_jobs, memory_jobs
 from heapwatch.spec import feature_columns
@@ -98,6 +100,44 @@ def test_every_episode_has_a_lead_time_row(spark, small_dir):
     assert found.where("scored_rows not between 0 and 5 or lead_rows not between 1 and 5").count() == 0
 
 
+def test_alerts_come_from_the_newest_complete_row(spark, quick):
+    model = C.fit(feature_table(spark, 3), quick)
+    # The model predicts a breach from rates over 0.6. "over" was higher before, "gap" has no newer complete row.
+    panel = series(spark, {"hot": {0: 0.1, 2: 0.9}, "over": {0: 0.9, 2: 0.1}, "gap": {0: 0.7}})
+    rows = panel.withColumns({c: F.lit(0.0) for c in feature_columns() if c != "memory_rate"})
+    found = {r.pod_name: r for r in forecasts.alerts(model, rows, 0.5).collect()}
+    assert {pod: (r.start_time, r.memory_rate) for pod, r in found.items()} == {"hot": (START + timedelta(minutes=2), 0.9), "gap": (START, 0.7)}
+    assert all(0.5 < r.probability <= 1 for r in found.values())
+    assert forecasts.alerts(model, rows, 1.0).count() == 0
+
+
+def test_cutoff_curve_counts_alerts_and_new_breaches(spark):
+    rows = [(1, 0.9, 0.97), (1, 0.5, 0.5), (1, 0.5, 0.02), (0, 0.85, 0.6), (0, 0.1, 0.1)]
+    curve = {r.cutoff_percent: tuple(r)[1:] for r in forecasts.cutoff_curve(spark.createDataFrame(rows, "label int, memory_rate double, probability double")).collect()}
+    assert list(curve) == list(range(5, 100, 5))
+    assert curve[5] == (4, 2, 3, 2, 1, 0.5, pytest.approx(2 / 3))
+    assert curve[50] == (2, 1, 3, 2, 0, 0.5, pytest.approx(1 / 3))
+    assert curve[95] == (1, 1, 3, 2, 0, 1.0, pytest.approx(1 / 3))
+    nothing = forecasts.cutoff_curve(spark.createDataFrame([], "label int, memory_rate double, probability double"))
+    assert {tuple(r)[1:] for r in nothing.collect()} == {(0, 0, 0, 0, 0, None, None)}
+
+
+def test_drift_is_the_largest_difference_of_shares(spark):
+    random = np.random.default_rng(3)
+    # Many ties, a day that lies above all others, a day without rows, and a day of one row.
+    days = {4: random.integers(0, 5, 3000), 5: random.normal(2, 2, 1700), 6: np.full(40, 99), 8: np.array([2]), 9: random.integers(0, 5, 900)}
+    rows = [(datetime(2024, 3, day, 23, 59), float(v), 1.0) for day, its in days.items() for v in its]
+    found = {(r.day.day, r.feature): r for r in daily_drift(spark.createDataFrame(rows, "start_time timestamp, x double, same double"), ["x", "same"]).collect()}
+    assert set(found) == {(day, f) for day in (5, 6, 8, 9) for f in ("x", "same")}
+    for (day, feature), r in found.items():
+        past = np.sort(np.concatenate([its for d, its in days.items() if d < day]))
+        assert (r.day_rows, r.past_rows) == (len(days[day]), len(past))
+        at = np.union1d(past, days[day])
+        shares = [np.searchsorted(np.sort(x), at, "right") / len(x) for x in (days[day], past)]
+        assert r.distance == pytest.approx(np.abs(shares[0] - shares[1]).max() if feature == "x" else 0, abs=0.005)
+    assert found[6, "x"].distance == pytest.approx(1)
+
+
 def test_memory_forecast_beats_unchanged_memory(spark):
     rows = forecast_jobs.forecast_memory_rate_job(spark, os.path.join(data_root(), "sf0.01"))
     rows = rows.checkpoint()

@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from heapwatch.operators.memory import by_real_pod, real_pod_columns
+from heapwatch.operators.memory import by_real_pod, pool_growth, real_pod_columns
 from heapwatch.operators.restarts import lives, restarts, survival_curve
 from heapwatch.operators.usage import daily_usage
 from heapwatch.plans.pod_jobs import memory_and_cpu
@@ -67,3 +67,19 @@ def test_usage_across_a_restart_and_midnight(spark):
     latest = spark.createDataFrame([(*r[:4], float(r[4])) for r in rows], "table_name string, pod_name string, start_time timestamp, component string, value double")
     found = daily_usage(latest).orderBy("usage_day").select("usage_day", *(F.round(c, 9) for c in ("cpu_seconds", "memory_gib_hours", "requests"))).collect()
     assert [tuple(r) for r in found] == [(date(2024, 3, 4), 4.0, 1.0, 0.0), (date(2024, 3, 5), 5.0, 0.0, 5.0)]
+
+
+def test_pools_that_grew_before_a_breach(spark):
+    # Pools by minute in GiB, made up for the test. The pod pauses before minute 20; the second
+    # episode comes after a gap of one bucket.
+    series = {("heap", "old"): {0: 1, 2: 1, 4: 2, 6: 3, 8: 4, 20: 9, 22: 9, 26: 9}, ("heap", None): {2: 0.5, 20: 1, 26: 0.25}, ("heap", ""): {0: 0.25, 20: 0.5, 26: 1}}
+    rows = [("x/jvm_memory_used_bytes/gauge", at(m), "p", area, name, gib * 2.0**30) for (area, name), its in series.items() for m, gib in its.items()]
+    # An earlier reading of a bucket doesn't count, nor does another metric.
+    rows += [("x/jvm_memory_used_bytes/gauge", at(21), "q", "heap", "old", 11.0 * 2**30), ("x/jvm_memory_committed_bytes/gauge", at(2), "p", "heap", "old", 12.0 * 2**30)]
+    export = spark.createDataFrame(rows, "metric_type string, start_time timestamp, metric_pod string, metric_area string, metric_id string, sample_value double")
+    found = {(r.pod_name, r.episode_start.minute, r.metric_id): (r.pool_bytes / 2**30, r.growth_bytes and r.growth_bytes / 2**30) for r in pool_growth(export).collect()}
+    assert found == {
+        ("p", 20, "old"): (9, 8), ("p", 20, None): (1, None), ("p", 20, ""): (0.5, 0.25),
+        ("p", 26, "old"): (9, 7), ("p", 26, None): (0.25, None), ("p", 26, ""): (1, None),
+        ("q", 20, "old"): (11, None),
+    }
