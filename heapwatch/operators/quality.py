@@ -7,7 +7,7 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heapwatch.functions.columns import floor_to_bucket, is_header_line, metric_name_of
@@ -32,11 +32,24 @@ def metric_names(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """The SHA-256 of a row's values: the same for rows that are equal in every column, NULLs
+    equal. A row with a dozen texts takes 32 bytes of a grouping."""
+
+    def text(name: str, kind: str) -> Column:
+        if kind == "timestamp":
+            return F.unix_micros(name).cast("string")
+        # Adding zero makes -0.0 and 0.0 the same.
+        return (F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)).cast("string")
+
+    return F.unhex(F.sha2(F.to_json(F.array(*(text(*column) for column in df.dtypes))), 256))
+
+
 def volume_by_hour(df: DataFrame, table: str) -> DataFrame:
     """Rows, header lines, incomplete rows and repeated rows per UTC hour.
 
     ``repeated`` is rows minus distinct rows over all columns: rows are first
-    grouped by every column (so copies collapse map-side), then by hour.
+    grouped by a digest of every column (so copies collapse map-side), then by hour.
     """
     value = F.col("sample_value")
     header = F.coalesce(is_header_line(), F.lit(False))
@@ -46,11 +59,17 @@ def volume_by_hour(df: DataFrame, table: str) -> DataFrame:
         | value.isNull()
         | F.isnan(value)
     )
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return copies.groupBy(floor_to_bucket("start_time", HOUR_SECONDS).alias("hour")).agg(
+    rows = df.select(
+        floor_to_bucket("start_time", HOUR_SECONDS).alias("hour"),
+        header.alias("_header"),
+        incomplete.alias("_incomplete"),
+        row_digest(df).alias("_row"),
+    )
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.groupBy("hour").agg(
         F.sum("_n").alias("rows"),
-        F.sum(F.when(header, F.col("_n")).otherwise(0)).alias("header_lines"),
-        F.sum(F.when(incomplete, F.col("_n")).otherwise(0)).alias("incomplete"),
+        F.sum(F.when(F.col("_header"), F.col("_n")).otherwise(0)).alias("header_lines"),
+        F.sum(F.when(F.col("_incomplete"), F.col("_n")).otherwise(0)).alias("incomplete"),
         F.sum(F.col("_n") - 1).alias("repeated"),
     ).select(F.lit(table).alias("table_name"), "*")
 

@@ -12,6 +12,7 @@ import re
 
 import pytest
 
+from heapwatch.plans.export_jobs import export_volume_report_job
 from heapwatch.plans.feature_jobs import features_of
 from heapwatch.plans.memory_jobs import controller_memory_rollup_job, memory_breaches_job
 from heapwatch.plans.panel_jobs import build_panel_job
@@ -71,3 +72,10 @@ def test_owner_rollup_has_no_slow_operators(spark, small_dir, static_plans):
     # its size estimate (at most the memory export's) is under the threshold.
     plan = physical(spark, controller_memory_rollup_job(spark, small_dir))
     assert not any(op in plan for op in SLOW_OPERATORS)
+
+
+def test_volume_report_shuffles_no_descriptive_columns(spark, small_dir, static_plans):
+    plan = physical(spark, export_volume_report_job(spark, small_dir))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)
+    assert len(keys) == 8
+    assert not any("resource_project_id" in k for k in keys)
