@@ -121,13 +121,21 @@ def collisions(samples: DataFrame) -> DataFrame:
 
 
 def bucket_counts(samples: DataFrame) -> DataFrame:
-    """Samples, distinct series and distinct values per table, pod and bucket."""
+    """Samples, distinct series and distinct values per table, pod and bucket.
+
+    Counting two columns' distinct values at once would shuffle every row once for each of
+    them. Instead, all rows of a bucket meet once: each series is counted at its
+    first value, then each value once.
+    """
     keys = ["table_name", ENTITY, TIME]
     per_value = samples.groupBy(*keys, "component", "value").agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.groupBy(*keys).agg(
+    first = F.row_number().over(Window.partitionBy(*keys, "component").orderBy("value")) == 1
+    marked = per_value.repartition(ENTITY, TIME).withColumn("_first", first.cast("long"))
+    values = marked.groupBy(*keys, "value").agg(F.sum("_n").alias("_n"), F.sum("_first").alias("_first"))
+    return values.groupBy(*keys).agg(
         F.sum("_n").alias("samples"),
-        F.count_distinct("component").alias("series"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.sum("_first").alias("series"),
+        F.count(F.lit(1)).alias("distinct_values"),
     )
 
 

@@ -16,6 +16,7 @@ from heapwatch.plans.export_jobs import export_volume_report_job
 from heapwatch.plans.feature_jobs import features_of
 from heapwatch.plans.memory_jobs import controller_memory_rollup_job, memory_breaches_job
 from heapwatch.plans.panel_jobs import build_panel_job
+from heapwatch.plans.sample_jobs import bucket_sample_counts_job
 
 SLOW_OPERATORS = (
     "BatchEvalPython",
@@ -79,3 +80,9 @@ def test_volume_report_shuffles_no_descriptive_columns(spark, small_dir, static_
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)
     assert len(keys) == 8
     assert not any("resource_project_id" in k for k in keys)
+
+
+def test_bucket_counts_do_not_multiply_rows(spark, small_dir, static_plans):
+    plan = physical(spark, bucket_sample_counts_job(spark, small_dir))
+    assert "Expand" not in plan
+    assert shuffles(plan) == 2
