@@ -136,7 +136,7 @@ class PanelStore:
     def merge_samples(self, samples: DataFrame) -> list[Partition]:
         """Fold usable samples into the store and derive the panel of every day they
         reach again. Returns the partitions of the panel that were rewritten."""
-        touched = self.latest.fold(latest_per_component(samples), latest_per_component)
+        touched = self.latest.fold(samples, latest_per_component)
         if not touched:
             return []
         days = self._update_days(touched)

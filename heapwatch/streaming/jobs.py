@@ -27,10 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 from heapwatch.functions.columns import utilization
 from heapwatch.operators.align import latest_per_component
 from heapwatch.operators.clean import samples_of
-from heapwatch.plans.panel_store import PanelStore
+from heapwatch.plans.panel_store import PanelStore, within
 from heapwatch.sources.workspace import run_dir
 from heapwatch.spec import BY_TABLE, DEFAULT_CONFIG, ENTITY, MEMORY, TIME, PanelConfig
-from heapwatch.streaming.keyed_store import KeyedStore
+from heapwatch.streaming.keyed_store import DAY, PART, KeyedStore
 from heapwatch.streaming.sources import checkpoint_path, export_paths, read_export_streams
 
 COUNT_SCHEMA = T.StructType(
@@ -190,8 +190,8 @@ class BreachAlertSink:
     ``pools`` holds each memory pool's latest sample per pod and bucket
     (ties to the larger value), folded batch by batch with the same
     idempotent aggregate as the batch jobs. ``memory`` holds the pools' sum
-    per pod and bucket with its rate and alert flag, recomputed for the keys
-    a batch touches. Alerts are the flagged rows; a bucket whose memory is
+    per pod and bucket with its rate and alert flag, recomputed for the days and
+    hash buckets a batch touches. Alerts are the flagged rows; a bucket whose memory is
     revised below the threshold keeps its row with the flag cleared.
     """
 
@@ -211,16 +211,16 @@ class BreachAlertSink:
 
     def merge(self, samples: DataFrame) -> None:
         """Fold memory samples in long form into the store."""
-        batch = latest_per_component(samples)
-        self.pools.fold(batch, latest_per_component)
-        keys = batch.select(ENTITY, TIME).distinct()
-        pools = self.pools.rows_of(keys)
+        touched = self.pools.fold(samples, latest_per_component)
+        if not touched:
+            return
+        pools = self.pools.partitions(within(touched))
         total = F.sum("value")
-        sums = pools.groupBy(ENTITY, TIME).agg(
+        sums = pools.groupBy(ENTITY, TIME, DAY, PART).agg(
             total.alias(MEMORY.metric),
             utilization(total, self.config.memory_capacity).alias("memory_rate"),
         )
-        self.memory.replace(
+        self.memory.overwrite(
             sums.withColumn("alert", F.col("memory_rate") >= F.lit(self.config.threshold))
         )
 

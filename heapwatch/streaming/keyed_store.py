@@ -85,20 +85,18 @@ class KeyedStore:
         """Stored rows with ``day`` and ``part``, where a condition on these two holds."""
         return self._stored().where(wanted)
 
-    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[tuple[date, int]]:
+    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[tuple[date, int]]:
         new = self._partitioned(rows)
         # Days and hash buckets the batch touches: a bounded, small list.
         touched = [(r[DAY], r[PART]) for r in new.select(DAY, PART).distinct().collect()]
         if not touched:
             return touched
-        merged = new
+        old = None
         if self.exists():
             days, parts = (sorted(set(x)) for x in zip(*touched))
-            old = self._stored().where(F.col(DAY).isin(days) & F.col(PART).isin(parts))
-            merged = self._partitioned(combine(old.drop(DAY, PART), new.drop(DAY, PART)))
-        # Cut from the files it was read from, so those can be overwritten,
-        # and so a lost executor does not recompute from replaced files.
-        self.overwrite(merged.checkpoint(eager=True))
+            old = self._stored().where(F.col(DAY).isin(days) & F.col(PART).isin(parts)).drop(DAY, PART)
+        # The files read here are replaced only when every task has written its own.
+        self.overwrite(self._partitioned(combine(old, new.drop(DAY, PART))))
         return touched
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -114,19 +112,21 @@ class KeyedStore:
     def replace(self, rows: DataFrame) -> None:
         """Upsert: the stored rows of the keys in ``rows`` become ``rows``."""
 
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            if old is None:
+                return new
             kept = old.join(new.select(*self.keys), on=self._key_match(old, new), how="left_anti")
             return kept.unionByName(new)
 
         self._merge(rows, combine)
 
     def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[tuple[date, int]]:
-        """Combine ``rows`` with the stored rows by ``reduce``, which must give
-        one row per key and be idempotent (``reduce(reduce(x) + y)`` equal to
+        """Combine ``rows``, of which several may have one key, with the stored rows by
+        ``reduce``, which must give one row per key and be idempotent (``reduce(reduce(x) + y)`` equal to
         ``reduce(x + y)``, and ``y`` applied twice equal to once).
 
         Returns the day and hash bucket of each partition that ``rows`` lie in."""
-        return self._merge(rows, lambda old, new: reduce(old.unionByName(new)))
+        return self._merge(rows, lambda old, new: reduce(new if old is None else old.unionByName(new)))
 
     def _key_match(self, old: DataFrame, new: DataFrame):
         return [old[k].eqNullSafe(new[k]) for k in self.keys]

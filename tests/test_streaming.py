@@ -126,3 +126,13 @@ def test_counts_of_many_batches_stay_in_few_folders(spark, monkeypatch):
     for batch in (13, 14, 15):
         counts.add(spark.range(batch).selectExpr("'t' as table_name", "'p' as pod_name", times), batch)
     assert counts.read().agg(F.sum("samples")).first()[0] == sum(range(16))
+
+
+def test_store_keeps_one_row_a_key_from_its_first_batch_on(spark, tmp_path):
+    # Made-up samples of one memory pool.
+    row = "'mem_export' table_name, 'a' pod_name, timestamp'2024-03-04 00:00:00' start_time, 'heap' component"
+    samples = spark.sql(f"SELECT {row}, timestamp'2024-03-04 00:00:01' sample_time, value FROM VALUES (1D), (2D) AS t(value)")
+    pools = S.BreachAlertSink(spark, str(tmp_path)).pools
+    for _ in range(2):
+        pools.fold(samples, S.latest_per_component)
+        assert [r.value for r in pools.read().collect()] == [2.0]
