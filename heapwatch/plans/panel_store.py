@@ -15,7 +15,8 @@ The store holds three Parquet tables:
     the 11-column panel.
 
 ``latest`` and ``panel`` are partitioned by UTC day and a hash bucket of the pod
-name (``part``). A panel row depends on its pod's neighbouring rows: the row before,
+name (``part``), ``latest`` by export table as well, so that a batch of one metric
+leaves the samples of the others alone. A panel row depends on its pod's neighbouring rows: the row before,
 the memory a few rows ahead, and the nearest CPU readings on both sides. So a
 batch changes the days it has rows of, and those whose rows are near enough to
 them, which for most pods are the day before and the day after. Only these days
@@ -108,7 +109,7 @@ class PanelStore:
         self.spark = spark
         self.config = config
         self.parts = parts
-        self.latest = KeyedStore(spark, os.path.join(root, "latest"), T.StructType.fromDDL(LATEST_DDL), list(SERIES_KEYS), TIME, ENTITY, parts)
+        self.latest = KeyedStore(spark, os.path.join(root, "latest"), T.StructType.fromDDL(LATEST_DDL), list(SERIES_KEYS), TIME, ENTITY, parts, by=("table_name",))
         self.stored = KeyedStore(spark, os.path.join(root, "panel"), T.StructType.fromDDL(PANEL_DDL), [ENTITY, TIME], TIME, ENTITY, parts)
         self.days_path = os.path.join(root, "days")
 

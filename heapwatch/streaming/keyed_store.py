@@ -38,7 +38,8 @@ class KeyedStore:
     """Rows with unique ``keys`` stored under ``path``.
 
     ``schema`` is the rows' schema without the partition columns; ``time``
-    and ``entity`` name the columns the partitions are derived from.
+    and ``entity`` name the columns the partitions are derived from. Columns named in
+    ``by``, which are never NULL and have few values, divide the table further.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class KeyedStore:
         time: str,
         entity: str,
         parts: int = 16,
+        by: tuple[str, ...] = (),
     ) -> None:
         shared_root(spark)
         self.spark = spark
@@ -59,6 +61,7 @@ class KeyedStore:
         self.time = time
         self.entity = entity
         self.parts = parts
+        self.folders = [*by, DAY, PART]
 
     def _partitioned(self, df: DataFrame) -> DataFrame:
         return df.select(
@@ -88,24 +91,26 @@ class KeyedStore:
     def _merge(self, rows: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[tuple[date, int]]:
         new = self._partitioned(rows)
         # Days and hash buckets the batch touches: a bounded, small list.
-        touched = [(r[DAY], r[PART]) for r in new.select(DAY, PART).distinct().collect()]
+        touched = [tuple(r) for r in new.select(*self.folders).distinct().collect()]
         if not touched:
-            return touched
+            return []
         old = None
         if self.exists():
-            days, parts = (sorted(set(x)) for x in zip(*touched))
-            old = self._stored().where(F.col(DAY).isin(days) & F.col(PART).isin(parts)).drop(DAY, PART)
+            old = self._stored()
+            for name, values in zip(self.folders, zip(*touched)):
+                old = old.where(F.col(name).isin(sorted(set(values))))
+            old = old.drop(DAY, PART)
         # The files read here are replaced only when every task has written its own.
         self.overwrite(self._partitioned(combine(old, new.drop(DAY, PART))))
-        return touched
+        return sorted({folder[-2:] for folder in touched})
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` (with ``day`` and ``part``) lie in."""
         (
-            rows.hint("rebalance", DAY, PART)
+            rows.hint("rebalance", *self.folders)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY, PART)
+            .partitionBy(*self.folders)
             .parquet(self.path)
         )
 

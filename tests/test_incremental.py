@@ -55,6 +55,15 @@ def test_panel_merge_twice_changes_nothing(spark, small_dir):
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
+def test_panel_merge_leaves_samples_of_other_metrics(spark, small_dir):
+    exports = read_exports(spark, small_dir)
+    store = PanelStore(spark, run_dir(spark, "test-panel-metrics"), parts=2)
+    store.merge_exports({MEMORY.table: exports[MEMORY.table]})
+    files = set(store.latest.read().inputFiles())
+    store.merge_exports({CPU.table: exports[CPU.table]})
+    assert files and files < set(store.latest.read().inputFiles())
+
+
 def test_panel_merge_leaves_absent_pods(spark, small_dir):
     exports = read_exports(spark, small_dir)
     store = PanelStore(spark, run_dir(spark, "test-panel-absent"), parts=8)
