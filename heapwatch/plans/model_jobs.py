@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 
 from heapwatch.ml import classifier as C
 from heapwatch.plans.feature_jobs import features_of
-from heapwatch.plans.features import scoring_rows
+from heapwatch.plans.features import build_features, scoring_rows
 from heapwatch.plans.panel_jobs import panel_of
 from heapwatch.sources.panel_files import write_parquet
-from heapwatch.sources.workspace import run_dir, shared_root
+from heapwatch.sources.workspace import run_dir, saved, shared_root
 from heapwatch.spec import ENTITY, TIME, feature_columns
 
 
-def training_features(spark: SparkSession, folder: str, label: str = "current") -> DataFrame:
-    """Complete feature rows, checkpointed to the shared folder: boosting
+def training_rows(panel: DataFrame, label: str = "current") -> DataFrame:
+    """Complete feature rows of a panel, checkpointed to the shared folder: boosting
     passes over them many times, and scoring and evaluation read them again,
     so the panel's windows run once."""
-    shared_root(spark)
-    return features_of(spark, folder, label).checkpoint(eager=True)
+    shared_root(panel.sparkSession)
+    return build_features(panel, label=label).checkpoint(eager=True)
+
+
+def training_features(spark: SparkSession, folder: str, label: str = "current") -> DataFrame:
+    """The training rows of the exports in ``folder``."""
+    return training_rows(panel_of(spark, folder), label)
 
 
 def split_pods_80_20_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +120,8 @@ def batch_score(
 def batch_score_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train the forecasting model, save it, load it back and score each
     pod's newest bucket that has all features."""
-    work = run_dir(spark, "batch-score")
-    evaluation = C.train_and_evaluate(training_features(spark, folder, "future"))
+    work, panel = run_dir(spark, "batch-score"), saved(panel_of(spark, folder), "panel")
+    evaluation = C.train_and_evaluate(training_rows(panel, "future"))
     model_path = os.path.join(work, "model")
     evaluation.model.write().overwrite().save(model_path)
-    return batch_score(spark, panel_of(spark, folder), model_path, os.path.join(work, "scores"))
+    return batch_score(spark, panel, model_path, os.path.join(work, "scores"))

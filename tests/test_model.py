@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from heapwatch.ml import classifier as C
-from heapwatch.plans import model_jobs
+from heapwatch.plans import model_jobs, panel_jobs
 from heapwatch.spec import feature_columns
 from tests.conftest import data_root
 
@@ -73,3 +74,12 @@ def test_feature_importance_covers_every_slot(spark, small_dir):
     assert [r.feature for r in rows] == feature_columns()
     assert all(r.importance >= 0.0 for r in rows)
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
+
+
+def test_batch_scoring_builds_the_panel_once(spark, small_dir, monkeypatch):
+    built, build = [], panel_jobs.build_panel
+    monkeypatch.setattr(panel_jobs, "build_panel", lambda exports: built.append(exports) or build(exports))
+    monkeypatch.setattr(C, "train_and_evaluate", lambda rows: MagicMock())
+    monkeypatch.setattr(model_jobs, "batch_score", lambda spark, panel, *paths: panel)
+    assert model_jobs.batch_score_latest_job(spark, small_dir).count()
+    assert len(built) == 1
