@@ -14,7 +14,7 @@ from heapwatch.ml import classifier as C
 from heapwatch.ml import forecasts
 from heapwatch.operators.drift import daily_drift
 from heapwatch.operators.lookahead import with_next_episode, with_target_time
-from heapwatch.plans import forecast_jobs, memory_jobs
+from heapwatch.plans import forecast_jobs, memory_jobs, panel_jobs
 from heapwatch.spec import feature_columns
 from tests.conftest import data_root
 
@@ -144,3 +144,12 @@ def test_memory_forecast_beats_unchanged_memory(spark):
     assert rows.where("forecast_rate is null or isnan(forecast_rate)").count() == 0 < rows.where("target_memory_rate is null").count()
     errors = {r.side: r for r in forecasts.forecast_errors(rows).collect()}
     assert errors["test"].forecast_error < errors["test"].unchanged_error
+
+
+def test_training_and_scoring_share_one_panel(spark, small_dir, monkeypatch):
+    built, build = [], panel_jobs.build_panel
+    monkeypatch.setattr(panel_jobs, "build_panel", lambda exports: built.append(exports) or build(exports))
+    monkeypatch.setattr(C, "fit", lambda rows: None)
+    monkeypatch.setattr(forecasts, "lead_times", lambda panel, rows, model: panel)
+    assert forecast_jobs.forecast_lead_time_job(spark, small_dir).count() == build(panel_jobs.read_exports(spark, small_dir)).count()
+    assert len(built) == 1
