@@ -55,6 +55,8 @@ KNOWN_TEXTS = 1 << 17
 SMALL = 8
 #: Texts in a block of a large region. Each text is copied once for every block.
 BLOCK = 2000
+#: Bytes of texts that a task takes at a time.
+BATCH_BYTES = 2 << 20
 
 
 def shingle_rows(text: TextSlice, hasher: Hasher, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -218,7 +220,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.mapInArrow(_profile(length, percent, rare_first(texts, length)), f"id {kind}, size long, digest binary, regions array<long>")
-    profile = saved(found, "similar-profile")
+    profile = saved(found, "similar-profile", BATCH_BYTES)
     sizes = saved(profile.select("id", "size", "digest").dropDuplicates(["id"]), "similar-sizes")
     # Texts with equal sets are told apart by their smallest id; ``shown`` has their regions.
     shown = F.min(F.when(F.size("regions") > 0, F.col("id")))
@@ -227,7 +229,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     discard(profile)
     ids = saved(members.select("id").distinct(), "similar-ids")
     near = texts.join(ids, "id").dropDuplicates(["id"]).mapInArrow(_sets(length), f"id {kind}, shingles binary, size long, bitmap binary")
-    sets = saved(near, "similar-sets")
+    sets = saved(near, "similar-sets", BATCH_BYTES)
     groups = _join_regions(members, sets, percent)
     discard(ids, sets)
     return (
