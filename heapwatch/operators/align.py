@@ -17,13 +17,14 @@ def latest_per_component(samples: DataFrame) -> DataFrame:
     """Resolve bucket collisions: each series keeps its latest sample per bucket,
     ties going to the larger value.
 
-    ``max(struct(sample_time, value))`` is an associative aggregate, so Spark
-    combines it map-side before the shuffle and a hot pod scraped many times
-    a bucket arrives reduced. The result is idempotent under re-aggregation,
+    Samples are dealt out by series and bucket first. Few buckets hold a second sample,
+    so combining them before the shuffle would save little, and Spark would have to sort
+    all samples of an input split for it. The result is idempotent under re-aggregation,
     which the incremental stores rely on.
     """
     return (
-        samples.groupBy(*SERIES_KEYS)
+        samples.repartition(*SERIES_KEYS)
+        .groupBy(*SERIES_KEYS)
         .agg(F.max(F.struct("sample_time", "value")).alias("_latest"))
         .select(*SERIES_KEYS, F.col("_latest.sample_time"), F.col("_latest.value"))
     )

@@ -1,7 +1,7 @@
 """From four raw metric exports to the per-pod panel of 2-minute buckets.
 
 Plan shape: usable samples of the four exports are unioned in long form;
-each series keeps its latest sample per bucket (aggregated map-side first);
+each series keeps its latest sample per bucket;
 components are summed into one wide row per pod and bucket; and one window
 stage per pod adds counter deltas, the backfilled CPU difference and the
 memory target five rows ahead. Two exchanges in total: one for the

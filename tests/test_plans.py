@@ -2,8 +2,8 @@
 
 Checked with adaptive execution off, so the plan is the static one: the
 panel and the feature rows need two shuffles, scans read only the columns
-used, the latest-sample aggregate combines before its shuffle, and no plan
-runs Python per row or pairs every row with every other.
+used, samples are reduced to the latest ones before they are shuffled by bucket, and no
+plan runs Python per row or pairs every row with every other.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 
 import pytest
 
+from heapwatch.plans import panel_jobs
 from heapwatch.plans.export_jobs import export_volume_report_job
 from heapwatch.plans.feature_jobs import features_of
 from heapwatch.plans.memory_jobs import controller_memory_rollup_job, memory_breaches_job
@@ -68,6 +69,19 @@ def test_latest_sample_combines_before_shuffle(spark, small_dir, static_plans):
     assert "partial_max" in plan[first_exchange:]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        panel_jobs.backfill_next_observation_job,
+    ],
+)
+def test_input_splits_are_not_sorted(spark, small_dir, static_plans, job):
+    plan = physical(spark, job(spark, small_dir))
+    # What a task does with its input split comes last in the text.
+    read = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "Scan parquet" in read and "Sort" not in read and "Aggregate" not in read
+
+
 def test_owner_rollup_has_no_slow_operators(spark, small_dir, static_plans):
     # The owners side carries no broadcast hint: Spark broadcasts it only when
     # its size estimate (at most the memory export's) is under the threshold.
