@@ -74,6 +74,7 @@ def test_latest_sample_combines_before_shuffle(spark, small_dir, static_plans):
     [
         panel_jobs.backfill_next_observation_job,
         future_threshold_label_job,
+        panel_jobs.hourly_request_profile_job,
     ],
 )
 def test_input_splits_are_not_sorted(spark, small_dir, static_plans, job):
