@@ -17,7 +17,7 @@ from heapwatch.plans.export_jobs import export_volume_report_job
 from heapwatch.plans.feature_jobs import features_of, future_threshold_label_job
 from heapwatch.plans.memory_jobs import controller_memory_rollup_job, memory_breaches_job
 from heapwatch.plans.panel_jobs import build_panel_job
-from heapwatch.plans.sample_jobs import bucket_sample_counts_job
+from heapwatch.plans.sample_jobs import bucket_sample_counts_job, latest_sample_per_bucket_job
 
 SLOW_OPERATORS = (
     "BatchEvalPython",
@@ -75,6 +75,7 @@ def test_latest_sample_combines_before_shuffle(spark, small_dir, static_plans):
         panel_jobs.backfill_next_observation_job,
         future_threshold_label_job,
         panel_jobs.hourly_request_profile_job,
+        latest_sample_per_bucket_job,
     ],
 )
 def test_input_splits_are_not_sorted(spark, small_dir, static_plans, job):
