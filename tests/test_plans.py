@@ -76,6 +76,7 @@ def test_latest_sample_combines_before_shuffle(spark, small_dir, static_plans):
         future_threshold_label_job,
         panel_jobs.hourly_request_profile_job,
         latest_sample_per_bucket_job,
+        panel_jobs.lead_memory_target_job,
     ],
 )
 def test_input_splits_are_not_sorted(spark, small_dir, static_plans, job):
