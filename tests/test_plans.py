@@ -77,6 +77,7 @@ def test_latest_sample_combines_before_shuffle(spark, small_dir, static_plans):
         panel_jobs.hourly_request_profile_job,
         latest_sample_per_bucket_job,
         panel_jobs.lead_memory_target_job,
+        panel_jobs.memory_utilization_job,
     ],
 )
 def test_input_splits_are_not_sorted(spark, small_dir, static_plans, job):
