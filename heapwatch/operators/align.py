@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 from heapwatch.spec import CPU, ENTITY, MEMORY, METRICS, REQUESTS, THREADS, TIME, MetricSpec
 
 SERIES_KEYS = ("table_name", "pod_name", "start_time", "component")
+BUCKET_KEYS = (ENTITY, TIME)
 
 
-def latest_per_component(samples: DataFrame) -> DataFrame:
+def latest_per_component(samples: DataFrame, by: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """Resolve bucket collisions: each series keeps its latest sample per bucket,
     ties going to the larger value.
 
-    Samples are dealt out by series and bucket first. Few buckets hold a second sample,
+    Samples are dealt out by series and bucket first, or by fewer of these columns if
+    ``by`` says so, for what follows to find its rows together. Few buckets hold a second sample,
     so combining them before the shuffle would save little, and Spark would have to sort
     all samples of an input split for it. The result is idempotent under re-aggregation,
     which the incremental stores rely on.
     """
     return (
-        samples.repartition(*SERIES_KEYS)
+        samples.repartition(*by)
         .groupBy(*SERIES_KEYS)
         .agg(F.max(F.struct("sample_time", "value")).alias("_latest"))
         .select(*SERIES_KEYS, F.col("_latest.sample_time"), F.col("_latest.value"))
@@ -39,13 +41,12 @@ def wide_metrics(latest: DataFrame, names: dict[str, str] | None = None) -> Data
     """One row per pod and bucket with any metric, each metric the sum of its
     components' latest values (NULL when it has none).
 
-    ``latest`` must come from :func:`latest_per_component`. It is first
-    hash-partitioned by pod, so this aggregate and the per-pod windows that
-    follow share one exchange.
+    ``latest`` must come from :func:`latest_per_component`. Dealt out by ``BUCKET_KEYS``
+    there, it is not shuffled again: windows that follow move the few wide rows, not
+    every component.
     """
     names = names or {m.table: m.metric for m in METRICS}
-    by_pod = latest.repartition(ENTITY)
-    return by_pod.groupBy(ENTITY, TIME).agg(
+    return latest.groupBy(ENTITY, TIME).agg(
         *[
             F.sum(F.when(F.col("table_name") == F.lit(table), F.col("value"))).alias(out)
             for table, out in names.items()

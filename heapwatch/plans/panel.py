@@ -4,8 +4,9 @@ Plan shape: usable samples of the four exports are unioned in long form;
 each series keeps its latest sample per bucket;
 components are summed into one wide row per pod and bucket; and one window
 stage per pod adds counter deltas, the backfilled CPU difference and the
-memory target five rows ahead. Two exchanges in total: one for the
-collision aggregate, one by pod shared by the pivot and every window.
+memory target five rows ahead. Two exchanges in total: one of the samples by pod
+and bucket, shared by the collision aggregate and the pivot, and one of the wide
+rows by pod, shared by every window.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heapwatch.functions.columns import utilization
-from heapwatch.operators.align import latest_per_component, metric_values, wide_metrics
+from heapwatch.operators.align import BUCKET_KEYS, SERIES_KEYS, latest_per_component, metric_values, wide_metrics
 from heapwatch.operators.clean import samples_of
 from heapwatch.operators.series import counter_delta, lead_value, next_observation, previous_observation
 from heapwatch.spec import (
@@ -31,9 +32,9 @@ from heapwatch.spec import (
 )
 
 
-def latest_samples(exports: dict[str, DataFrame], specs=METRICS) -> DataFrame:
+def latest_samples(exports: dict[str, DataFrame], specs=METRICS, by: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """Each series' latest sample per pod, component and bucket."""
-    return latest_per_component(samples_of(exports, specs))
+    return latest_per_component(samples_of(exports, specs), by)
 
 
 def raw_panel(latest: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def derive_panel(wide: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataF
 
 def build_panel(exports: dict[str, DataFrame], config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 11-column panel from the four raw exports, keyed by table name."""
-    return derive_panel(raw_panel(latest_samples(exports)), config)
+    return derive_panel(raw_panel(latest_samples(exports, by=BUCKET_KEYS)), config)
 
 
 def memory_by_bucket(mem_export: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:

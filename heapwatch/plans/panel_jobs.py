@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heapwatch.functions.columns import utilization
+from heapwatch.operators.align import BUCKET_KEYS
 from heapwatch.operators.series import next_observation, previous_observation
 from heapwatch.plans import sql_views as V
 from heapwatch.plans.panel import build_panel, filter_breaches, latest_samples, raw_panel
@@ -125,7 +126,7 @@ FROM panel ORDER BY start_time, pod_name LIMIT 20
 
 
 def _cpu_counters(spark: SparkSession, folder: str) -> DataFrame:
-    wide = raw_panel(latest_samples(read_exports(spark, folder)))
+    wide = raw_panel(latest_samples(read_exports(spark, folder), by=BUCKET_KEYS))
     return wide.select(ENTITY, TIME, F.col(CPU.metric).alias("counter"))
 
 

@@ -143,7 +143,8 @@ class PanelStore:
         days = self._update_days(touched)
         derived = self._partitions(days, reached_by(within(touched), self.config.horizon))
         sources = self._partitions(days, looked_at_by(within(derived), self.config.horizon))
-        latest = self.latest.partitions(within(sources)).drop(DAY, PART)
+        # By pod, so that the pivot and every window share one exchange.
+        latest = self.latest.partitions(within(sources)).drop(DAY, PART).repartition(ENTITY)
         panel = derive_panel(raw_panel(latest), self.config)
         part = hash_part(ENTITY, self.parts)
         self.stored.overwrite(panel.withColumns({DAY: utc_day(TIME), PART: part}).where(within(derived)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heapwatch.operators.align import wide_metrics
+from heapwatch.operators.align import BUCKET_KEYS, wide_metrics
 from heapwatch.operators.clean import sample_filter
 from heapwatch.operators.memory import by_real_pod, real_pod_columns
 from heapwatch.operators.restarts import lives, restarts, survival_curve
@@ -23,7 +23,7 @@ def real_pod_exports(spark: SparkSession, folder: str, specs) -> dict[str, DataF
 
 def memory_and_cpu(exports: dict[str, DataFrame]) -> DataFrame:
     """One row per real pod and bucket with its memory and CPU counter."""
-    return wide_metrics(latest_samples(exports, [MEMORY, CPU]), {s.table: s.metric for s in (MEMORY, CPU)})
+    return wide_metrics(latest_samples(exports, [MEMORY, CPU], BUCKET_KEYS), {s.table: s.metric for s in (MEMORY, CPU)})
 
 
 def restarts_under_pressure_job(spark: SparkSession, folder: str) -> DataFrame:

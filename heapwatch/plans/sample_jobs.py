@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heapwatch.operators import quality
-from heapwatch.operators.align import PIVOT_NAMES, latest_per_component, metric_values, wide_metrics
+from heapwatch.operators.align import BUCKET_KEYS, PIVOT_NAMES, latest_per_component, metric_values, wide_metrics
 from heapwatch.operators.clean import samples_of
 from heapwatch.plans import sql_views as V
 from heapwatch.sources.exports import read_exports
@@ -32,7 +32,7 @@ LATEST_SAMPLE_PER_BUCKET_SQL = V.with_(V.samples_cte()) + "SELECT * FROM latest"
 
 def metric_wide_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per pod and bucket with the summed raw value of each metric."""
-    latest = latest_per_component(usable_samples(spark, folder))
+    latest = latest_per_component(usable_samples(spark, folder), BUCKET_KEYS)
     return wide_metrics(latest, PIVOT_NAMES).select(
         "pod_name", "start_time", "threads", "memory_bytes", "cpu_total", "requests_total"
     )

@@ -67,23 +67,32 @@ def utc_time(text: str) -> Column:
     return F.try_to_timestamp(F.when(bare, F.concat(text, F.lit("Z"))).otherwise(F.col(text)))
 
 
+def csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file under ``path`` with the hash of its first line, and whether a record in it
+    spans several lines. Spark would sort all lines to keep a text of each file instead."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start").withColumn("place", F.monotonically_increasing_id())
+    # Only a record that goes on in the next line has an odd number of quotes.
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return lines.groupBy("file_path").agg(
+        F.min_by(F.xxhash64("value"), F.when(F.col("file_block_start") == 0, F.col("place"))).alias("header"), F.max(quotes % 2 == 1).alias("spans")
+    )
+
+
 def csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
     """The files under ``path`` by their header line, and by whether a record in them spans
     several lines.
 
     The files are looked through once, as lines. Few layouts and the file names, which
-    Spark lists itself to read them, are all that comes back.
+    Spark lists itself to read them, are all that comes back. One file of each layout is
+    asked for its header line.
     """
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start").withColumn("place", F.monotonically_increasing_id())
-    # Only a record that goes on in the next line has an odd number of quotes.
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    files = lines.groupBy("file_path").agg(
-        F.min_by("value", F.when(F.col("file_block_start") == 0, F.col("place"))).alias("header"), F.max(quotes % 2 == 1).alias("spans")
-    )
-    found = defaultdict(list)
-    for r in files.collect():
+    found, headers = defaultdict(list), {}
+    for r in csv_files(spark, path).collect():
         # The reader takes its paths as patterns.
-        found[r.header.strip("\ufeff"), r.spans].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(r.file_path)))
+        file = re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(r.file_path))
+        if r.header not in headers:
+            headers[r.header] = spark.read.text(file).where("_metadata.file_block_start = 0").first().value.strip("\ufeff")
+        found[headers[r.header], r.spans].append(file)
     return found
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heapwatch.operators import memory as M
 from heapwatch.plans.panel import build_panel, memory_by_bucket
-from heapwatch.sources.exports import read_export_csv, read_exports
+from heapwatch.sources.exports import csv_files, read_export_csv, read_exports
 from heapwatch.sources.panel_files import read_panel_csv, write_single_csv
 from heapwatch.sources.sample_table import SampleTable
 from heapwatch.sources.workspace import run_dir
@@ -146,3 +146,9 @@ def test_headroom_of_growing_flat_and_new_pods(spark):
     assert found["grows"] == (pytest.approx(0.02), pytest.approx(10))
     assert found["flat"] == (0, None) and found["new"] == (None, None) and found["over"] == (pytest.approx(0.2), 0)
     assert found["falls"] == (pytest.approx(-0.1), None)
+
+
+def test_csv_headers_are_found_without_sorting_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("metric_type,value\nx,1\n")
+    plan = csv_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan

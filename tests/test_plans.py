@@ -54,6 +54,12 @@ def test_panel_and_features_shuffle_twice(spark, small_dir, static_plans, job):
     assert not any(op in plan for op in SLOW_OPERATORS)
 
 
+def test_panel_sums_components_before_pods_meet(spark, small_dir, static_plans):
+    plan = physical(spark, build_panel_job(spark, small_dir))
+    by_pod = re.search(r"Exchange hashpartitioning\(pod_name#\d+, \d+\)", plan)
+    assert "Aggregate" not in plan[: by_pod.start()]
+
+
 def test_scans_read_only_used_columns(spark, small_dir, static_plans):
     plan = physical(spark, build_panel_job(spark, small_dir))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
