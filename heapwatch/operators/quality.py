@@ -76,10 +76,15 @@ def volume_by_hour(df: DataFrame, table: str) -> DataFrame:
 
 def repeated_samples(df: DataFrame, keys: list[str]) -> DataFrame:
     """Groups of non-header rows equal on ``keys`` (NULLs equal) that occur more
-    than once, with ``copies``."""
+    than once, with ``copies``.
+
+    Rows are dealt out by ``keys`` before they are counted. Most occur once, so counting
+    them within an input split would combine little and hold the whole split in memory."""
     rows = df.where(~F.coalesce(is_header_line(), F.lit(False)))
     return (
-        rows.groupBy(*keys)
+        rows.select(*keys)
+        .repartition(*keys)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -13,7 +13,7 @@ import re
 import pytest
 
 from heapwatch.plans import panel_jobs
-from heapwatch.plans.export_jobs import export_volume_report_job
+from heapwatch.plans.export_jobs import duplicate_sample_report_job, export_volume_report_job
 from heapwatch.plans.feature_jobs import features_of, future_threshold_label_job
 from heapwatch.plans.memory_jobs import controller_memory_rollup_job, memory_breaches_job
 from heapwatch.plans.panel_jobs import build_panel_job
@@ -78,6 +78,7 @@ def test_latest_sample_combines_before_shuffle(spark, small_dir, static_plans):
 @pytest.mark.parametrize(
     "job",
     [
+        duplicate_sample_report_job,
         panel_jobs.backfill_next_observation_job,
         future_threshold_label_job,
         panel_jobs.hourly_request_profile_job,
