@@ -22,12 +22,20 @@ from heapwatch.sources.workspace import run_dir, saved, shared_root
 from heapwatch.spec import ENTITY, TIME, feature_columns
 
 
+# Parts of the training rows for each core of the cluster.
+CORE_PARTS = 3
+
+
 def training_rows(panel: DataFrame, label: str = "current") -> DataFrame:
     """Complete feature rows of a panel, checkpointed to the shared folder: boosting
     passes over them many times, and scoring and evaluation read them again,
-    so the panel's windows run once."""
+    so the panel's windows run once.
+
+    Each of some hundred passes takes as long as its busiest core. So the pods are dealt
+    out evenly first, while their rows are still narrow."""
     shared_root(panel.sparkSession)
-    return build_features(panel, label=label).checkpoint(eager=True)
+    parts = CORE_PARTS * panel.sparkSession.sparkContext.defaultParallelism
+    return build_features(panel.repartition(parts, ENTITY), label=label).checkpoint(eager=True)
 
 
 def training_features(spark: SparkSession, folder: str, label: str = "current") -> DataFrame:

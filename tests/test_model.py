@@ -83,3 +83,8 @@ def test_batch_scoring_builds_the_panel_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(model_jobs, "batch_score", lambda spark, panel, *paths: panel)
     assert model_jobs.batch_score_latest_job(spark, small_dir).count()
     assert len(built) == 1
+
+
+def test_training_rows_are_spread_over_all_cores(spark, small_dir):
+    rows = model_jobs.training_features(spark, small_dir)
+    assert rows.rdd.getNumPartitions() == model_jobs.CORE_PARTS * spark.sparkContext.defaultParallelism
