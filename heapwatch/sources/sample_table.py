@@ -104,10 +104,10 @@ class SampleTable:
         # (metric, day) folders the batch touches: four metrics times the days
         # the export spans, a small bounded list.
         touched = [r["day"] for r in rows.select("day").distinct().collect()]
-        new = rows.dropDuplicates(list(SAMPLE_KEY))
+        new = self._distinct(rows)
         if not touched:
             return
-        if self._exists(self.samples_path):
+        if self._exists(os.path.join(self.samples_path, f"metric_name={spec.metric}")):
             stored = self.spark.read.parquet(self.samples_path).where(
                 (F.col("metric_name") == F.lit(spec.metric)) & F.col("day").isin(touched)
             )
@@ -121,6 +121,12 @@ class SampleTable:
             .parquet(self.samples_path)
         )
 
+    @staticmethod
+    def _distinct(rows: DataFrame) -> DataFrame:
+        """Each sample once. Samples are dealt out first: few come twice, so looking for them
+        within an input split would drop little and hold the whole split in memory."""
+        return rows.repartition("pod_name", "component", "sample_time").dropDuplicates(list(SAMPLE_KEY))
+
     def _quarantine(self, batch: DataFrame, spec: MetricSpec, batch_id: str) -> None:
         rejected = batch.where(~F.coalesce(sample_filter(spec), F.lit(False))).select(
             *batch.columns,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from heapwatch.plans import panel_jobs
 from heapwatch.plans.export_jobs import duplicate_sample_report_job, export_volume_report_job
@@ -18,6 +19,10 @@ from heapwatch.plans.feature_jobs import features_of, future_threshold_label_job
 from heapwatch.plans.memory_jobs import controller_memory_rollup_job, memory_breaches_job
 from heapwatch.plans.panel_jobs import build_panel_job
 from heapwatch.plans.sample_jobs import bucket_sample_counts_job, latest_sample_per_bucket_job
+from heapwatch.sources.exports import read_exports
+from heapwatch.sources.sample_table import SampleTable
+from heapwatch.sources.workspace import run_dir
+from heapwatch.spec import MEMORY
 
 SLOW_OPERATORS = (
     "BatchEvalPython",
@@ -94,6 +99,16 @@ def test_input_splits_are_not_sorted(spark, small_dir, static_plans, job):
     assert "Scan parquet" in read and "Sort" not in read and "Aggregate" not in read
 
 
+def test_ingest_does_not_hold_input_splits(spark, small_dir, static_plans, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **named: (plans.append(physical(spark, self._df)), write(self, *args, **named)))
+    SampleTable(spark, run_dir(spark, "test-splits")).append(read_exports(spark, small_dir)[MEMORY.table], MEMORY)
+    samples = plans[-1]
+    read = samples[samples.rindex("Exchange hashpartitioning") :]
+    assert "Scan parquet" in read and "Aggregate" not in read
+
+
 def test_owner_rollup_has_no_slow_operators(spark, small_dir, static_plans):
     # The owners side carries no broadcast hint: Spark broadcasts it only when
     # its size estimate (at most the memory export's) is under the threshold.
